@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from healthstar import functions as fx
 from healthstar.operators import cleaning, dimensional, noise, quality
-from healthstar.plans import reports
-from healthstar.sources import api, tables
+from healthstar.plans import ingestion, loading, publishing, reports
+from healthstar.plans.star_store import StarStore
+from healthstar.schema import FACT_COLUMNS
+from healthstar.session import new_work_dir
+from healthstar.sources import api, jdbc, landing, tables
+from healthstar.streaming import landed_stream
 
 KEY = ["landing_key", "line_no"]
 
@@ -296,3 +300,241 @@ def monthly_volume_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame
     """Facts per borough and year-month label."""
     _, loc, f = tables.star_tables(spark, tables_dir)
     return reports.monthly_volume_by_borough(f, loc)
+
+
+# ---------------------------------------------------------------- landing zone: inventory and files
+
+
+def landed_batch_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed batches with key time, arrival, line counts and the batch each replays."""
+    return landing.landed_batch_inventory(tables.landed_rows(spark, tables_dir))
+
+
+def late_landings(spark: SparkSession, tables_dir: str, max_delay_seconds: int = 3600) -> DataFrame:
+    """Batches that landed more than an hour after their key time, and how many overtook them."""
+    return landing.late_landings(tables.landed_rows(spark, tables_dir), max_delay_seconds)
+
+
+def csv_landing_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed batch written as headered CSV under its key and read back."""
+    root = new_work_dir(spark, "landing")
+    landing.write_csv_batches(tables.landed_rows(spark, tables_dir), root)
+    return landing.read_csv_batches(spark, root).select(*KEY, *cleaning.RAW_COLUMNS)
+
+
+def _batch_key(landed: DataFrame, landing_key: str | None) -> str:
+    key = landing_key or landing.latest_key(landed)
+    if key is None:
+        raise loading.BatchRejected("the landing zone is empty")
+    return key
+
+
+def staging_overwrite(spark: SparkSession, tables_dir: str, landing_key: str | None = None) -> DataFrame:
+    """The staging table after it is replaced by one raw batch (default: the latest key)."""
+    landed = tables.landed_rows(spark, tables_dir)
+    key = _batch_key(landed, landing_key)
+    path = f"{new_work_dir(spark, 'staging')}/staging"
+    landing.overwrite_staging(landed.where(F.col("landing_key") == key), path)
+    return spark.read.parquet(path)
+
+
+def partition_fact_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts stored partitioned by inspection year; per year: rows, date range, restaurants."""
+    path = f"{new_work_dir(spark, 'facts-by-year')}/fact_inspection"
+    landing.write_facts_by_year(tables.fact_inspection(spark, tables_dir), path)
+    return landing.year_layout_summary(spark, path)
+
+
+# ---------------------------------------------------------------- dimensional steps
+
+
+def _clean(spark: SparkSession, tables_dir: str, landing_key: str | None = None, default_latest: bool = False) -> DataFrame:
+    landed = tables.landed_rows(spark, tables_dir)
+    if landing_key or default_latest:
+        landed = landed.where(F.col("landing_key") == _batch_key(landed, landing_key))
+    return cleaning.clean_lines(landed)
+
+
+def first_row_per_restaurant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed batch, the first clean line of each restaurant."""
+    return dimensional.first_row_per_restaurant(_clean(spark, tables_dir))
+
+
+def upsert_restaurant_dim(spark: SparkSession, tables_dir: str, landing_key: str | None = None) -> DataFrame:
+    """The restaurant dimension after a type-1 upsert of one batch (default: the latest key)."""
+    clean = _clean(spark, tables_dir, landing_key, default_latest=True)
+    if not clean.where(F.col("restaurant_id").isNull()).isEmpty():
+        raise loading.BatchRejected("the batch has clean lines without restaurant_id")
+    incoming = dimensional.first_row_per_restaurant(clean)
+    updated = dimensional.upsert_dimension(tables.dim_restaurant(spark, tables_dir), incoming, ["restaurant_id"], ["name", "category"])
+    path = f"{new_work_dir(spark, 'dim-restaurant')}/dim_restaurant"
+    updated.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def restaurant_attribute_changes(spark: SparkSession, tables_dir: str, landing_key: str | None = None) -> DataFrame:
+    """Known restaurants that one batch (default: the latest key) would rename or re-categorise."""
+    incoming = dimensional.first_row_per_restaurant(_clean(spark, tables_dir, landing_key, default_latest=True))
+    changes = dimensional.attribute_changes(tables.dim_restaurant(spark, tables_dir), incoming, "restaurant_id", ["name", "category"])
+    return changes.select("restaurant_id", "old_name", "new_name", "old_category", "new_category")
+
+
+def distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct borough and zipcode pairs of each cleaned batch."""
+    return dimensional.distinct_locations(_clean(spark, tables_dir))
+
+
+def insert_new_locations(spark: SparkSession, tables_dir: str, landing_key: str | None = None) -> DataFrame:
+    """The location dimension after adding one batch's unseen pairs (default: the latest key)."""
+    clean = _clean(spark, tables_dir, landing_key, default_latest=True)
+    updated = dimensional.add_new_members(tables.dim_location(spark, tables_dir), clean, "location_id", ["borough", "zipcode"])
+    path = f"{new_work_dir(spark, 'dim-location')}/dim_location"
+    updated.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def assign_inspection_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new inspection id for every clean line of every batch, above all existing ids."""
+    clean = _clean(spark, tables_dir)
+    base = dimensional.max_id(tables.fact_inspection(spark, tables_dir), "inspection_id")
+    ids = dimensional.assign_ids(clean, base, "inspection_id", fx.key_time("landing_key"))
+    return ids.select(*KEY, "inspection_id")
+
+
+def attach_location_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The location id of every clean line, looked up by borough and zipcode."""
+    clean = _clean(spark, tables_dir).select(*KEY, "borough", "zipcode")
+    return dimensional.attach_key(clean, tables.dim_location(spark, tables_dir), ["borough", "zipcode"], "location_id")
+
+
+def apply_removal_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete requested restaurants and their facts; per requested id: found and facts deleted."""
+    root = new_work_dir(spark, "removals")
+    dim, facts, report = dimensional.cascade_delete(
+        tables.dim_restaurant(spark, tables_dir),
+        tables.fact_inspection(spark, tables_dir),
+        tables.removal_requests(spark, tables_dir),
+        "restaurant_id",
+    )
+    report.write.parquet(f"{root}/report")
+    dim.write.parquet(f"{root}/dim_restaurant")
+    facts.write.parquet(f"{root}/fact_inspection")
+    return spark.read.parquet(f"{root}/report")
+
+
+# ---------------------------------------------------------------- loads
+
+
+def _store_from_tables(spark: SparkSession, tables_dir: str, purpose: str, empty: bool = False) -> StarStore:
+    root = new_work_dir(spark, purpose)
+    if empty:
+        return StarStore.create(spark, root)
+    return StarStore.create(spark, root, *tables.star_tables(spark, tables_dir))
+
+
+def _denormalized(store: StarStore) -> DataFrame:
+    r, loc, f = store.tables()
+    return dimensional.denormalize(f, r, loc)
+
+
+def _latest_ready_key(landed: DataFrame) -> str | None:
+    ready = cleaning.batch_load_readiness(landed).where(F.col("ready")).select("landing_key")
+    return landing.latest_key(landed.join(ready, "landing_key", "left_semi"))
+
+
+def load_star_schema(spark: SparkSession, tables_dir: str, landing_key: str | None = None) -> DataFrame:
+    """Validate one cleaned batch and load it; the new facts.
+
+    The default batch is the latest one the load accepts; a named batch that fails
+    validation stops the job with nothing written.
+    """
+    store = _store_from_tables(spark, tables_dir, "star")
+    landed = tables.landed_rows(spark, tables_dir)
+    key = landing_key or _latest_ready_key(landed)
+    if key is None:
+        raise loading.BatchRejected("no landed batch passes validation")
+    result = loading.load_batches(store, landed.where(F.col("landing_key") == key), strict=True)
+    return spark.read.parquet(store.path("fact_inspection", result.version)).select(*FACT_COLUMNS)
+
+
+def load_landed_batch(spark: SparkSession, tables_dir: str, landing_key: str | None = None) -> DataFrame:
+    """Stage, clean and load one batch (default: the latest key); all facts after the load."""
+    store = _store_from_tables(spark, tables_dir, "star")
+    landed = tables.landed_rows(spark, tables_dir)
+    loading.load_landed_batch(store, landed, _batch_key(landed, landing_key))
+    return _denormalized(store)
+
+
+def load_pending_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every landed batch not loaded yet into the star; all facts after the last batch."""
+    store = _store_from_tables(spark, tables_dir, "star")
+    loading.load_pending_batches(store, tables.landed_rows(spark, tables_dir))
+    return _denormalized(store)
+
+
+def rebuild_star_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The star rebuilt from the raw landing zone, starting from empty tables."""
+    store = _store_from_tables(spark, tables_dir, "rebuilt-star", empty=True)
+    loading.load_pending_batches(store, tables.landed_rows(spark, tables_dir))
+    return _denormalized(store)
+
+
+def stream_landed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows read as a stream and loaded batch by batch into the star, with a checkpoint."""
+    store = _store_from_tables(spark, tables_dir, "streamed-star")
+    stream = landed_stream.landed_stream(spark, tables_dir, file_glob="landed_rows.parquet")
+    landed_stream.drain(stream, store, f"{store.root}/_stream_checkpoint")
+    return _denormalized(store)
+
+
+def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six reports written as tables; rows written per report."""
+    r, loc, f = tables.star_tables(spark, tables_dir)
+    return publishing.publish_reports(spark, f, r, loc, new_work_dir(spark, "reports"))
+
+
+def jdbc_star_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The star tables copied into an embedded database and verified by reading them back."""
+    r, loc, f = tables.star_tables(spark, tables_dir)
+    url = jdbc.EMBEDDED_URL.format(name=new_work_dir(spark, "jdbc").rsplit("/", 1)[-1])
+    out = jdbc.export_and_verify(spark, {"dim_restaurant": r, "dim_location": loc, "fact_inspection": f}, url, jdbc.EMBEDDED_DRIVER)
+    return spark.createDataFrame(out.collect(), out.schema)
+
+
+# ---------------------------------------------------------------- ingestion
+
+
+def ingest_api_run(spark: SparkSession, tables_dir: str, target_records: int = 10500) -> DataFrame:
+    """Every fetch run with records landed as a timestamped CSV batch; the landed lines."""
+    root = new_work_dir(spark, "landing")
+    runs = ingestion.land_runs(spark, tables.api_pages(spark, tables_dir), root, target_records)
+    return ingestion.landed_lines(spark, root, runs)
+
+
+def _latest_loadable_run(pages: DataFrame, target_records: int) -> int | None:
+    lines = ingestion.ingestion_runs(pages, target_records).withColumnRenamed("run_id", "_run")
+    ready = cleaning.batch_load_readiness(lines, batch_cols=["_run"]).where(F.col("ready"))
+    row = ready.agg(F.max("_run")).first()
+    return None if row is None else row[0]
+
+
+def ingest_then_load(spark: SparkSession, tables_dir: str, run_id: int | None = None, target_records: int = 10500) -> DataFrame:
+    """One fetch run landed and, only if it landed, loaded into the star; all facts after.
+
+    The default run is the latest one whose batch the load accepts.
+    """
+    pages = tables.api_pages(spark, tables_dir)
+    run = run_id if run_id is not None else _latest_loadable_run(pages, target_records)
+    run_pages = pages.where(F.col("run_id") == F.lit(run))
+    root = new_work_dir(spark, "ingest")
+    runs = ingestion.land_runs(spark, run_pages, f"{root}/landing", target_records)
+    landed_run = runs.where(F.col("landed")).first()
+    if landed_run is None:
+        raise ingestion.NothingLanded(f"run {run} landed no batch")
+    times = ingestion.run_landing_times(run_pages)
+    lines = ingestion.landed_lines(spark, f"{root}/landing", runs).join(times, "run_id").select(
+        "landing_key", "line_no", F.col("landing_time").alias("landed_at"), *cleaning.RAW_COLUMNS
+    )
+    store = StarStore.create(spark, f"{root}/star", *tables.star_tables(spark, tables_dir))
+    loading.load_landed_batch(store, lines, landed_run.landing_key)
+    return _denormalized(store)

@@ -108,9 +108,24 @@ def clean_values(
     )
 
 
+def cleaned_line_groups(df: DataFrame, batch_cols: list[str] = BATCH, order_col: str = ORDER, **options) -> DataFrame:
+    """Each group of identical lines, cleaned: batch columns, line number, ``copies``, ten clean columns.
+
+    The line number is the group's smallest; ``inspection_date`` is null where no format
+    fits. Both ``clean_lines`` and ``batch_metrics`` derive from this one aggregate.
+    """
+    g = line_groups(df, batch_cols, order_col).withColumnRenamed("first_line", order_col)
+    return clean_values(g, [*batch_cols, order_col, "copies"], **options)
+
+
 def clean_all_lines(df: DataFrame, batch_cols: list[str] = BATCH, order_col: str = ORDER, **options) -> DataFrame:
     """De-duplicate, then clean every remaining line, keeping lines with unparseable dates."""
-    return clean_values(dedup_rows(df, batch_cols, order_col), [*batch_cols, order_col], **options)
+    return cleaned_line_groups(df, batch_cols, order_col, **options).drop("copies")
+
+
+def kept_lines(groups: DataFrame) -> DataFrame:
+    """The lines of ``cleaned_line_groups`` that cleaning keeps (a parsed date), without ``copies``."""
+    return groups.where(F.col("inspection_date").isNotNull()).drop("copies")
 
 
 def clean_lines(df: DataFrame, batch_cols: list[str] = BATCH, order_col: str = ORDER, **options) -> DataFrame:
@@ -119,7 +134,7 @@ def clean_lines(df: DataFrame, batch_cols: list[str] = BATCH, order_col: str = O
     Columns: batch columns, line number and the ten clean columns (``inspection_date`` a
     date, ``score`` an int). Lines whose date cannot be parsed are dropped.
     """
-    return clean_all_lines(df, batch_cols, order_col, **options).where(F.col("inspection_date").isNotNull())
+    return kept_lines(cleaned_line_groups(df, batch_cols, order_col, **options))
 
 
 def dropped_bad_dates(df: DataFrame, batch_cols: list[str] = BATCH, order_col: str = ORDER, date_formats: list[str] = MONTH_FIRST_FORMATS) -> DataFrame:
@@ -139,19 +154,16 @@ def over_limit(limits: dict[str, int] = CLEAN_LINE_LIMITS):
     return out
 
 
-def batch_metrics(df: DataFrame, batch_cols: list[str] = BATCH, order_col: str = ORDER, **options) -> DataFrame:
-    """Per batch: what cleaning does to it and whether the star load would accept it.
+def metrics_of_groups(groups: DataFrame, batch_cols: list[str] = BATCH) -> DataFrame:
+    """Per batch metrics from ``cleaned_line_groups``: one aggregate per batch.
 
     Columns: batch columns, rows_read, duplicates_removed, bad_dates_dropped, rows_kept,
     restaurants (distinct ids among kept lines, null counting as one value), null_ids and
-    too_long (kept lines the load rejects), ready. One pass: a group aggregate to drop
-    duplicates, then one aggregate per batch.
+    too_long (kept lines the load rejects), ready.
     """
-    g = line_groups(df, batch_cols, order_col)
-    cleaned = clean_values(g, [*batch_cols, "copies"], **options)
     kept = F.col("inspection_date").isNotNull()
     rid = F.col("restaurant_id")
-    m = cleaned.groupBy(*batch_cols).agg(
+    m = groups.groupBy(*batch_cols).agg(
         F.sum("copies").alias("rows_read"),
         F.sum(F.col("copies") - 1).alias("duplicates_removed"),
         F.count_if(~kept).alias("bad_dates_dropped"),
@@ -174,6 +186,11 @@ def batch_metrics(df: DataFrame, batch_cols: list[str] = BATCH, order_col: str =
     )
 
 
+def batch_metrics(df: DataFrame, batch_cols: list[str] = BATCH, order_col: str = ORDER, **options) -> DataFrame:
+    """Per batch: what cleaning does to it and whether the star load would accept it."""
+    return metrics_of_groups(cleaned_line_groups(df, batch_cols, order_col, **options), batch_cols)
+
+
 def run_metrics(df: DataFrame, batch_cols: list[str] = BATCH, order_col: str = ORDER) -> DataFrame:
     """Per batch: rows_read, duplicates_removed, bad_dates_dropped, rows_kept, restaurants, facts."""
     m = batch_metrics(df, batch_cols, order_col)

@@ -76,7 +76,7 @@ def add_new_members(dim: DataFrame, members: DataFrame, id_col: str, attrs: list
     new = members.select(*attrs).distinct()
     cond = [dim[a].eqNullSafe(new[a]) for a in attrs]
     new = new.join(dim.select(*attrs), cond, "left_anti")
-    base = dim.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
+    base = max_id(dim, id_col)
     h = hash_order(seed, "member", *attrs)
     numbered = number_rows(new.withColumn("_h", h), ["_h", *attrs], hash_block(F.col("_h")), out="_pos")
     added = numbered.select((base + F.col("_pos")).cast("long").alias(id_col), *attrs)
@@ -101,7 +101,7 @@ def batch_id_offsets(clean: DataFrame, order_ts: Column, batch_cols: list[str] =
 
 def assign_ids(
     clean: DataFrame,
-    existing_ids: DataFrame,
+    base: Column | int,
     id_col: str,
     order_ts: Column,
     batch_cols: list[str] = BATCH,
@@ -109,17 +109,23 @@ def assign_ids(
 ) -> DataFrame:
     """Add ``id_col``: ids above every existing one, distinct across all rows.
 
-    id = max(existing) + offset of the batch + line number. Line numbers are unique within
-    a batch and at least 1, and batch offsets are cumulative maximum line numbers, so ids
-    never collide. They are not dense where lines were dropped.
+    id = base + offset of the batch + line number, where ``base`` is the largest existing
+    id (a number, or a scalar column such as ``max_id(facts, "inspection_id")``). Line
+    numbers are unique within a batch and at least 1, and batch offsets are cumulative
+    maximum line numbers, so ids never collide. They are not dense where lines were dropped.
     """
-    base = existing_ids.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
+    base = F.lit(base) if isinstance(base, int) else base
     offsets = batch_id_offsets(clean, order_ts, batch_cols, line_col)
     return clean.join(offsets, batch_cols).withColumn(
         id_col, base + F.col("id_offset") + F.col(line_col).cast("long")
     ).drop("id_offset")
 
 
+def max_id(df: DataFrame, id_col: str) -> Column:
+    """The largest ``id_col`` of ``df`` (0 when empty) as a lazy scalar subquery."""
+    return df.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
+
+
 def attach_key(lines: DataFrame, dim: DataFrame, attrs: list[str], id_col: str) -> DataFrame:
     """Left join on ``attrs`` (null equals null) to add the dimension's ``id_col``."""
     d = dim.select(id_col, *[F.col(a).alias(f"_d_{a}") for a in attrs])
