@@ -20,10 +20,13 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "healthstar", **conf: str) -> SparkSession:
-    """A session with ``RECOMMENDED_CONF``; extra settings come as keyword arguments."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "healthstar", driver_memory: str = "8g", conf: dict | None = None
+) -> SparkSession:
+    """A session with ``RECOMMENDED_CONF``; ``conf`` adds or overrides settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for k, v in {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}.items():
+    settings = {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), "spark.driver.memory": driver_memory}
+    for k, v in {**settings, **(conf or {})}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

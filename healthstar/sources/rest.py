@@ -19,7 +19,10 @@ Options:
   backoff          first wait in seconds, doubled per attempt (default 1)
   on_failure       'raise' (default) fails the read when a page keeps failing; 'stop' ends
                    that task's range and keeps the failed attempts as rows
-  run_id           value of the run_id column (default 0)
+  run_id           value of the run_id column (default 0); request ids are unique per run
+
+``page_limit`` holds the page step (``page_size``); the last page's URL asks only for the
+records still missing from the target.
 """
 
 from __future__ import annotations
@@ -89,7 +92,8 @@ class InspectionApiReader(DataSourceReader):
             for attempt in range(self.retries + 1):
                 status, body = fetch(self._url(limit, offset), self.timeout)
                 now = dt.datetime.now(dt.timezone.utc)
-                yield (self.run_id, page * (self.retries + 1) + attempt, offset, limit, now, status, body)
+                request_id = (self.run_id << 32) + page * (self.retries + 1) + attempt
+                yield (self.run_id, request_id, offset, self.page_size, now, status, body)
                 if status == 200 and is_page(body):
                     ok = True
                     break
