@@ -1,6 +1,6 @@
 """A Spark data source that fetches a paginated JSON API in parallel page ranges.
 
-Register it with ``spark.dataSource.register(InspectionApiSource)`` and read with
+Register it with ``register_source(spark)`` and read with
 ``spark.read.format("inspection_api").option("url", ...).load()``. The result has the
 layout of a fetch log (one row per HTTP request: run_id, request_id, page_offset,
 page_limit, requested_at, http_status, body), so the page scan and record mapping of
@@ -30,11 +30,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "run_id bigint, request_id bigint, page_offset bigint, page_limit int, requested_at timestamp, http_status int, body string"
@@ -119,3 +122,24 @@ class InspectionApiSource(DataSource):
 
     def reader(self, schema) -> DataSourceReader:
         return InspectionApiReader(self.options)
+
+
+def register_source(spark: SparkSession) -> None:
+    """Register ``InspectionApiSource`` with the session.
+
+    The source's classes are shipped to the Python workers by value, so executors can run
+    the reader without this package being installed on them.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(InspectionApiSource)
+
+
+def fetch_log(spark: SparkSession, options: dict, path: str) -> DataFrame:
+    """Fetch one run through the source and keep its fetch log as a Parquet table at ``path``.
+
+    Every request is made once: the log is written, then read back, so later steps (the page
+    scan reads its input several times) never call the API again. ``path`` must not exist.
+    """
+    register_source(spark)
+    spark.read.format(InspectionApiSource.name()).options(**{k: str(v) for k, v in options.items()}).load().write.parquet(path)
+    return spark.read.parquet(path)
