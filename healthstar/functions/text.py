@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from healthstar.schema import CATEGORY_SENTINELS, MISSING_ZIPCODE, NA_TOKENS, UNKNOWN_CATEGORY
 
-# A maximal run of cased letters (Unicode upper, lower or title case), or of anything else.
-_CASED = r"\p{Lu}\p{Ll}\p{Lt}"
+# A cased character has the Unicode Lowercase, Uppercase or Titlecase property; a word is a
+# maximal run of cased characters.
+_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _RUNS = rf"[{_CASED}]+|[^{_CASED}]+"
 _STARTS_CASED = rf"^[{_CASED}]"
+# Inserted before each word that follows an uncased character so that ``initcap``, which
+# starts words only after spaces, starts one there too; removed again afterwards.
+_WORD_MARK = "\uE000 "
 
 
 def _col(c: Column | str) -> Column:
@@ -33,8 +37,19 @@ def title_case(c: Column | str) -> Column:
     other characters are kept. So "mama rosa's" becomes "Mama Rosa'S" and "coffee/tea"
     becomes "Coffee/Tea". Unlike ``initcap`` alone, words also restart after digits,
     apostrophes, slashes and hyphens. Null stays null.
+
+    The work is one ``regexp_replace``, ``initcap`` and ``replace``, all compiled into the
+    stage's generated code. Text that already holds the private-use marker character takes a
+    slower exact path that splits it into runs.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(_RUNS), 0)
+    c = _col(c)
+    marked = F.regexp_replace(c, rf"([^{_CASED}])(?=[{_CASED}])", "$1" + _WORD_MARK)
+    fast = F.replace(F.initcap(marked), F.lit(_WORD_MARK), F.lit(""))
+    return F.when(F.contains(c, F.lit(_WORD_MARK[0])), _title_case_by_runs(c)).otherwise(fast)
+
+
+def _title_case_by_runs(c: Column) -> Column:
+    runs = F.regexp_extract_all(c, F.lit(_RUNS), 0)
     return F.array_join(
         F.transform(runs, lambda r: F.when(r.rlike(_STARTS_CASED), F.initcap(r)).otherwise(r)),
         "",

@@ -124,8 +124,15 @@ def clean_all_lines(df: DataFrame, batch_cols: list[str] = BATCH, order_col: str
 
 
 def kept_lines(groups: DataFrame) -> DataFrame:
-    """The lines of ``cleaned_line_groups`` that cleaning keeps (a parsed date), without ``copies``."""
-    return groups.where(F.col("inspection_date").isNotNull()).drop("copies")
+    """The lines of ``cleaned_line_groups`` that cleaning keeps (a parsed date), without ``copies``.
+
+    The condition also reads the aggregate's ``copies``, so the optimizer keeps it after the
+    de-duplicating aggregate instead of copying it in front of the shuffle: each distinct
+    line's date is then parsed once, in the stage that cleans it, rather than once before the
+    shuffle and again after it.
+    """
+    parsed_after_dedup = F.when(F.col("copies") > 0, F.col("inspection_date"))
+    return groups.where(parsed_after_dedup.isNotNull()).drop("copies")
 
 
 def clean_lines(df: DataFrame, batch_cols: list[str] = BATCH, order_col: str = ORDER, **options) -> DataFrame:
