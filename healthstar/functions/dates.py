@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_DAY = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-_SLASH = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-_DASH_DAY_MONTH_YEAR = r"^(\d{1,2})-(\d{1,2})-(\d{4})$"
-_ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{3})$"
+_ISO_DAY = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
+_SLASH = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+_DASH_DAY_MONTH_YEAR = r"^(\d{1,2})-(\d{1,2})-(\d{4})\z"
+_ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{3})\z"
 _KEY_TIME = r"(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})(\d{2})"
 
 # Formats tried in order by ``parse_mixed_dates``; the first valid reading wins. Slash and

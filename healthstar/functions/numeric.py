@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A decimal number as text: sign, digits with optional point and fraction (or point and
 # digits), optional exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 _INT_MIN = -2147483648
 _INT_MAX = 2147483647

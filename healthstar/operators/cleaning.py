@@ -31,6 +31,7 @@ from healthstar.schema import (
     MISSING_GRADE,
     MISSING_TEXT,
     MISSING_VIOLATION,
+    NA_TOKENS,
     RAW_COLUMNS,
 )
 
@@ -233,3 +234,190 @@ def ambiguous_slash_dates(df: DataFrame, batch_cols: list[str] = BATCH) -> DataF
         F.count_if(is_ambiguous_slash_date(d)).alias("ambiguous"),
         F.count(F.lit(1)).alias("lines"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# The same results stated in SQL over the tables registered under their own names (DuckDB
+# dialect). Tests run them as an independent check of the DataFrame code above.
+
+_NA_LIST_SQL = ", ".join("'" + t + "'" for t in NA_TOKENS)
+_CASED_SQL = r"\p{Lu}\p{Ll}\p{Lt}"
+
+
+def _nulled_sql(c: str) -> str:
+    return f"case when {c} in ({_NA_LIST_SQL}) then null else {c} end"
+
+
+def _title_case_sql(c: str) -> str:
+    runs = f"regexp_extract_all({c}, '[{_CASED_SQL}]+|[^{_CASED_SQL}]+')"
+    word = f"case when regexp_matches(r, '^[{_CASED_SQL}]') then upper(r[1]) || lower(r[2:]) else r end"
+    return f"array_to_string(list_transform({runs}, lambda r: {word}), '')"
+
+
+def _valid_date_sql(y: str, m: str, d: str) -> str:
+    return f"case when cast({y} as int) >= 1 then try(make_date(cast({y} as int), cast({m} as int), cast({d} as int))) end"
+
+
+def _parse_date_sql(c: str) -> str:
+    iso = r"^\d{4}-\d{1,2}-\d{1,2}\z"
+    slash = r"^\d{1,2}/\d{1,2}/\d{4}\z"
+    dash = r"^\d{1,2}-\d{1,2}-\d{4}\z"
+    ts = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}\z"
+
+    def part(sep: str, i: int) -> str:
+        return f"split_part({c}, '{sep}', {i})"
+
+    time_ok = f"cast(substr({c}, 12, 2) as int) <= 23 and cast(substr({c}, 15, 2) as int) <= 59 and cast(substr({c}, 18, 2) as int) <= 59"
+    return f"""coalesce(
+      case when regexp_matches({c}, '{iso}') then {_valid_date_sql(part('-', 1), part('-', 2), part('-', 3))} end,
+      case when regexp_matches({c}, '{slash}') then {_valid_date_sql(part('/', 3), part('/', 1), part('/', 2))} end,
+      case when regexp_matches({c}, '{slash}') then {_valid_date_sql(part('/', 3), part('/', 2), part('/', 1))} end,
+      case when regexp_matches({c}, '{dash}') then {_valid_date_sql(part('-', 3), part('-', 1), part('-', 2))} end,
+      case when regexp_matches({c}, '{dash}') then {_valid_date_sql(part('-', 3), part('-', 2), part('-', 1))} end,
+      case when regexp_matches({c}, '{ts}') and {time_ok}
+           then {_valid_date_sql(f'substr({c}, 1, 4)', f'substr({c}, 6, 2)', f'substr({c}, 9, 2)')} end)"""
+
+
+def _coerce_score_sql(c: str) -> str:
+    t = f"trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+    number = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+    return f"coalesce(case when regexp_matches({t}, '{number}') then try_cast(trunc(try_cast({t} as double)) as int) end, 0)"
+
+
+_RAW_LIST_SQL = ", ".join(RAW_COLUMNS)
+
+# Landed lines with NA tokens as null.
+NULLED_LINES_SQL = f"""
+select landing_key, line_no, landed_at, {", ".join(f"{_nulled_sql(c)} as {c}" for c in RAW_COLUMNS)}
+from landed_rows
+"""
+
+# Groups of identical lines per batch: first line number and copies.
+LINE_GROUPS_SQL = f"""
+select landing_key, min(line_no) as first_line, count(*) as copies, {_RAW_LIST_SQL}
+from ({NULLED_LINES_SQL}) group by landing_key, {_RAW_LIST_SQL}
+"""
+
+# Every de-duplicated line, cleaned, with a null date where no format fits.
+CLEANED_GROUPS_SQL = f"""
+select landing_key, first_line as line_no, copies, restaurant_id,
+       coalesce({_title_case_sql("name")}, 'Nan') as name,
+       coalesce({_title_case_sql("borough")}, 'Nan') as borough,
+       coalesce(replace(zipcode, '.0', ''), '00000') as zipcode,
+       case when coalesce({_title_case_sql("category")}, '') in ('', 'Nan', 'None') then 'Unknown'
+            else {_title_case_sql("category")} end as category,
+       {_parse_date_sql("inspection_date")} as inspection_date,
+       greatest({_coerce_score_sql("score")}, 0) as score,
+       coalesce(grade, 'N/A') as grade,
+       coalesce(violation_description, 'No violation recorded') as violation_description,
+       critical_flag
+from ({LINE_GROUPS_SQL})
+"""
+
+CLEAN_DATASET_SQL = f"""
+select * exclude (copies) from ({CLEANED_GROUPS_SQL}) where inspection_date is not null
+"""
+
+DEDUP_ROWS_SQL = f"""
+select landing_key, first_line as line_no, {_RAW_LIST_SQL} from ({LINE_GROUPS_SQL})
+"""
+
+DUPLICATE_ROWS_REPORT_SQL = f"""
+select landing_key, first_line, copies, restaurant_id from ({LINE_GROUPS_SQL}) where copies > 1
+"""
+
+DROPPED_BAD_DATES_SQL = f"""
+select landing_key, first_line as line_no, restaurant_id, inspection_date
+from ({LINE_GROUPS_SQL}) where {_parse_date_sql("inspection_date")} is null
+"""
+
+TITLE_CASE_SQL = f"""
+select landing_key, line_no, {_title_case_sql("name")} as name, {_title_case_sql("category")} as category,
+       {_title_case_sql("borough")} as borough
+from ({NULLED_LINES_SQL})
+"""
+
+REPLACE_SENTINELS_SQL = f"""
+select landing_key, line_no,
+       case when coalesce({_title_case_sql("category")}, '') in ('', 'Nan', 'None') then 'Unknown'
+            else {_title_case_sql("category")} end as category
+from ({NULLED_LINES_SQL})
+"""
+
+NORMALIZE_ZIPCODE_SQL = f"""
+select landing_key, line_no, coalesce(replace(zipcode, '.0', ''), '00000') as zipcode from ({NULLED_LINES_SQL})
+"""
+
+FILL_NULLS_SQL = f"""
+select landing_key, line_no, coalesce(grade, 'N/A') as grade,
+       coalesce(violation_description, 'No violation recorded') as violation_description
+from ({NULLED_LINES_SQL})
+"""
+
+COERCE_SCORE_SQL = f"""
+select landing_key, line_no, {_coerce_score_sql("score")} as score from ({NULLED_LINES_SQL})
+"""
+
+CLAMP_NEGATIVE_SCORES_SQL = f"""
+select landing_key, line_no, greatest({_coerce_score_sql("score")}, 0) as score from ({NULLED_LINES_SQL})
+"""
+
+PARSE_MIXED_DATES_SQL = f"""
+select landing_key, line_no, {_parse_date_sql("inspection_date")} as inspection_date from ({NULLED_LINES_SQL})
+"""
+
+_SLASH_SQL = r"^\d{1,2}/\d{1,2}/\d{4}\z"
+_MONTH_FIRST_SQL = _valid_date_sql("split_part(inspection_date, '/', 3)", "split_part(inspection_date, '/', 1)", "split_part(inspection_date, '/', 2)")
+_DAY_FIRST_SQL = _valid_date_sql("split_part(inspection_date, '/', 3)", "split_part(inspection_date, '/', 2)", "split_part(inspection_date, '/', 1)")
+
+AMBIGUOUS_SLASH_DATES_SQL = f"""
+with d as (
+  select landing_key,
+         case when regexp_matches(inspection_date, '{_SLASH_SQL}') then {_MONTH_FIRST_SQL} end as m_first,
+         case when regexp_matches(inspection_date, '{_SLASH_SQL}') then {_DAY_FIRST_SQL} end as d_first
+  from ({NULLED_LINES_SQL})
+)
+select landing_key,
+       count(*) filter (where m_first is not null or d_first is not null) as slash_dates,
+       count(*) filter (where m_first is not null and d_first is not null and m_first <> d_first) as ambiguous,
+       count(*) as lines
+from d group by landing_key
+"""
+
+RAW_BATCH_PROFILE_SQL = f"""
+select landing_key, column_name, count(*) filter (where value is null) as missing, count(*) as lines
+from (
+  select landing_key, column_name, value from (
+    select landing_key, {", ".join(f"struct_pack(v := {c}) as {c}" for c in RAW_COLUMNS)} from ({NULLED_LINES_SQL})
+  ) unpivot (s for column_name in ({_RAW_LIST_SQL}))
+  cross join lateral (select s.v as value)
+)
+group by landing_key, column_name
+"""
+
+_LIMITS_SQL = " or ".join(f"coalesce(length(rtrim({c})) > {n}, false)" for c, n in CLEAN_LINE_LIMITS.items())
+
+# Per batch counts of what cleaning does and whether the load accepts the batch.
+BATCH_METRICS_SQL = f"""
+select landing_key,
+       sum(copies) as rows_read,
+       sum(copies - 1) as duplicates_removed,
+       count(*) filter (where inspection_date is null) as bad_dates_dropped,
+       count(*) filter (where inspection_date is not null) as rows_kept,
+       count(distinct restaurant_id) filter (where inspection_date is not null)
+         + max(case when inspection_date is not null and restaurant_id is null then 1 else 0 end) as restaurants,
+       count(*) filter (where inspection_date is not null and restaurant_id is null) as null_ids,
+       count(*) filter (where inspection_date is not null and ({_LIMITS_SQL})) as too_long
+from ({CLEANED_GROUPS_SQL}) group by landing_key
+"""
+
+RUN_METRICS_SQL = f"""
+select landing_key, cast(rows_read as bigint) as rows_read, cast(duplicates_removed as bigint) as duplicates_removed,
+       bad_dates_dropped, rows_kept, restaurants, rows_kept as facts
+from ({BATCH_METRICS_SQL})
+"""
+
+BATCH_LOAD_READINESS_SQL = f"""
+select landing_key, null_ids, too_long, rows_kept, (null_ids = 0 and too_long = 0 and rows_kept > 0) as ready
+from ({BATCH_METRICS_SQL})
+"""

@@ -24,7 +24,7 @@ BLANK_RATES = {"category": 0.05, "zipcode": 0.05, "score": 0.08, "grade": 0.10}
 # Output formats of rewritten dates with their weights.
 DATE_FORMAT_WEIGHTS = [("yyyy-MM-dd", 0.6), ("dd/MM/yyyy", 0.2), ("MM-dd-yyyy", 0.2)]
 
-_ISO_PREFIX = r"^(\d{4})-(\d{2})-(\d{2})$"
+_ISO_PREFIX = r"^(\d{4})-(\d{2})-(\d{2})\z"
 
 
 def inject_case_noise(
