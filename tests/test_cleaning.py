@@ -54,7 +54,7 @@ def test_title_case_rules(spark):
 
 
 def test_title_case_text_holding_the_marker_character(spark):
-    values = ["a b", "xy's"]
+    values = ["a\ue000 b", "x\ue000y's"]
     assert _one_column(spark, values, fx.title_case) == [v.title() for v in values]
 
 
