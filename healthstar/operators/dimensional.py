@@ -161,3 +161,24 @@ def cascade_delete(dim: DataFrame, facts: DataFrame, removed: DataFrame, key: st
     new_dim = dim.join(found.select(key), key, "left_anti")
     new_facts = facts.join(found.select(key), key, "left_anti")
     return new_dim, new_facts, report
+
+
+# ---------------------------------------------------------------------------------------------
+# Results stated in SQL over the tables registered under their own names (DuckDB dialect);
+# tests run them as an independent check.
+
+DENORMALIZED_INSPECTIONS_SQL = """
+select f.inspection_id, f.restaurant_id, r.name, r.category, f.location_id, l.borough, l.zipcode,
+       f.inspection_date, f.score, f.grade, f.violation_description, f.critical_flag
+from fact_inspection f
+join dim_restaurant r on f.restaurant_id = r.restaurant_id
+join dim_location l on f.location_id = l.location_id
+"""
+
+APPLY_REMOVAL_REQUESTS_SQL = """
+select q.restaurant_id,
+       exists (select 1 from dim_restaurant r where r.restaurant_id = q.restaurant_id) as found,
+       case when exists (select 1 from dim_restaurant r where r.restaurant_id = q.restaurant_id)
+            then (select count(*) from fact_inspection f where f.restaurant_id = q.restaurant_id) else 0 end as facts_deleted
+from (select distinct restaurant_id from removal_requests) q
+"""

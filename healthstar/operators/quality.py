@@ -165,3 +165,86 @@ def duplicate_facts(facts: DataFrame) -> DataFrame:
     others = [c for c in FACT_COLUMNS if c != "inspection_id"]
     g = facts.groupBy(*others).agg(F.min("inspection_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     return g.where(F.col("copies") > 1).select("first_id", "copies", "restaurant_id", "inspection_date")
+
+
+# ---------------------------------------------------------------------------------------------
+# The same checks stated in SQL over the tables registered under their own names (DuckDB
+# dialect); tests run them as an independent check.
+
+CHECK_NOT_NULL_SQL = " union all ".join(
+    f"select '{t}' as table_name, '{c}' as column_name, count(*) filter (where {c} is null) as null_rows from {t}"
+    for t, c in REQUIRED_COLUMNS
+)
+
+_KEY_SPECS_SQL = [
+    ("dim_restaurant", "restaurant_id", "restaurant_id", ""),
+    ("dim_location", "location_id", "location_id", ""),
+    ("dim_location", "borough,zipcode", "borough, zipcode", "where borough is not null and zipcode is not null"),
+    ("fact_inspection", "inspection_id", "inspection_id", ""),
+]
+
+CHECK_UNIQUE_KEYS_SQL = " union all ".join(
+    f"""select '{t}' as table_name, '{name}' as key_columns, count(*) as repeated_values,
+               coalesce(sum(n - 1), 0) as extra_rows
+        from (select count(*) as n from {t} {where} group by {cols} having count(*) > 1)"""
+    for t, name, cols, where in _KEY_SPECS_SQL
+)
+
+CHECK_FOREIGN_KEYS_SQL = """
+select inspection_id, restaurant_id, location_id,
+       case when no_r and no_l then 'both' when no_r then 'restaurant' else 'location' end as missing
+from (
+  select f.inspection_id, f.restaurant_id, f.location_id,
+         f.restaurant_id is not null and not exists (select 1 from dim_restaurant r where r.restaurant_id = f.restaurant_id) as no_r,
+         f.location_id is not null and not exists (select 1 from dim_location l where l.location_id = f.location_id) as no_l
+  from fact_inspection f
+) where no_r or no_l
+"""
+
+CHECK_SCORE_NONNEGATIVE_SQL = "select inspection_id, score from fact_inspection where score < 0"
+
+CHECK_LENGTHS_SQL = " union all ".join(
+    f"select '{t}' as table_name, '{c}' as column_name, {n} as max_length, "
+    f"count(*) filter (where length(rtrim({c})) > {n}) as over_limit from {t}"
+    for t, c, n in LENGTH_LIMITS
+)
+
+
+def _any_over_sql(table: str) -> str:
+    return " or ".join(f"coalesce(length(rtrim({c})) > {n}, false)" for t, c, n in LENGTH_LIMITS if t == table)
+
+
+def _pk_violations_sql(table: str, key: str) -> str:
+    return (
+        f"(select count(*) filter (where {key} is null) from {table}) + "
+        f"(select coalesce(sum(n - 1), 0) from (select count(*) as n from {table} group by {key} having count(*) > 1))"
+    )
+
+
+STAR_INTEGRITY_REPORT_SQL = f"""
+with counts as (
+  select 'restaurant_pk' as constraint_name, {_pk_violations_sql("dim_restaurant", "restaurant_id")} as violations
+  union all select 'location_pk', {_pk_violations_sql("dim_location", "location_id")}
+  union all select 'inspection_pk', {_pk_violations_sql("fact_inspection", "inspection_id")}
+  union all select 'location_unique', (select coalesce(sum(n - 1), 0) from (select count(*) as n from dim_location
+      where borough is not null and zipcode is not null group by borough, zipcode having count(*) > 1))
+  union all select 'restaurant_name_not_null', (select count(*) from dim_restaurant where name is null)
+  union all select 'location_borough_not_null', (select count(*) from dim_location where borough is null)
+  union all select 'fact_not_null', (select count(*) from fact_inspection
+      where restaurant_id is null or location_id is null or inspection_date is null)
+  union all select 'fact_restaurant_fk', (select count(*) from ({CHECK_FOREIGN_KEYS_SQL}) where missing in ('restaurant', 'both'))
+  union all select 'fact_location_fk', (select count(*) from ({CHECK_FOREIGN_KEYS_SQL}) where missing in ('location', 'both'))
+  union all select 'score_nonnegative', (select count(*) from fact_inspection where score < 0)
+  union all select 'length_limits', (select count(*) from dim_restaurant where {_any_over_sql("dim_restaurant")})
+      + (select count(*) from dim_location where {_any_over_sql("dim_location")})
+      + (select count(*) from fact_inspection where {_any_over_sql("fact_inspection")})
+)
+select constraint_name, cast(violations as bigint) as violations, violations = 0 as passed from counts
+"""
+
+DUPLICATE_FACTS_SQL = """
+select min(inspection_id) as first_id, count(*) as copies, restaurant_id, inspection_date
+from fact_inspection
+group by restaurant_id, location_id, inspection_date, score, grade, violation_description, critical_flag
+having count(*) > 1
+"""

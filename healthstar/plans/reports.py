@@ -235,7 +235,11 @@ def restaurant_inspection_summary(facts: DataFrame, dim_restaurant: DataFrame) -
         )
     )
     j = pre.join(dim_restaurant.select("restaurant_id", "name", "category"), "restaurant_id")
-    return j.select(
+    # Regrouping after the join gives plain join semantics even if a dimension key repeats.
+    g = j.groupBy("restaurant_id", "name", "category").agg(
+        *_combine(F.sum("_k").alias("_k"), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+    )
+    return g.select(
         "restaurant_id",
         "name",
         "category",
