@@ -142,7 +142,10 @@ def page_fetch_audit(pages: DataFrame) -> DataFrame:
         F.max(F.when(F.col("records") == 0, True)).alias("ended_empty"),
     )
     requested = _page_index(pages).select("run_id", "page_no").where(F.col("page_no").isNotNull()).distinct()
-    next_requested = counted.select("run_id", (F.coalesce(F.col("last_page"), F.lit(-1)) + 1).alias("page_no")).join(
+    # The page after the last counted one (page 0 when none counted) was requested but never
+    # succeeded: the run stopped at a failure.
+    scanned = base.select("run_id").join(counted, "run_id", "left")
+    next_requested = scanned.select("run_id", (F.coalesce(F.col("last_page"), F.lit(-1)) + 1).alias("page_no")).join(
         requested, ["run_id", "page_no"], "left_semi"
     ).select("run_id", F.lit(True).alias("stopped_at_failure"))
     out = base.join(repeated, "run_id").join(counted, "run_id", "left").join(next_requested, "run_id", "left")
