@@ -126,7 +126,8 @@ def write_csv_batches(batches: DataFrame, root: str, mode: str = "errorifexists"
     """Write each landing key as headered CSV, lines in line_no order, under ``root``.
 
     Rows are range-partitioned on (landing_key, line_no), so a big batch spreads over many
-    tasks and files while each file holds a contiguous, sorted run of its lines.
+    tasks and files while each file holds a contiguous, sorted run of its lines. As in any
+    CSV file an empty field means null, so empty text reads back as null.
     """
     (
         batches.select("landing_key", "line_no", *RAW_COLUMNS)
