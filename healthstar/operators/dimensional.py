@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from healthstar.functions import hash_order
+from healthstar.operators.cleaning import CLEAN_DATASET_SQL
 from healthstar.operators.positions import hash_block, number_rows, running_total_before
 from healthstar.schema import DENORMALIZED_COLUMNS
 
@@ -182,3 +183,19 @@ select q.restaurant_id,
             then (select count(*) from fact_inspection f where f.restaurant_id = q.restaurant_id) else 0 end as facts_deleted
 from (select distinct restaurant_id from removal_requests) q
 """
+
+FIRST_ROW_PER_RESTAURANT_SQL = f"""
+select landing_key, restaurant_id, min(line_no) as line_no,
+       arg_min(name, line_no) as name, arg_min(category, line_no) as category
+from ({CLEAN_DATASET_SQL}) group by landing_key, restaurant_id
+"""
+
+DISTINCT_LOCATIONS_SQL = f"""
+select distinct landing_key, borough, zipcode from ({CLEAN_DATASET_SQL})
+"""
+
+ATTACH_LOCATION_ID_SQL = f"""
+select c.landing_key, c.line_no, c.borough, c.zipcode, l.location_id
+from ({CLEAN_DATASET_SQL}) c
+left join dim_location l on c.borough is not distinct from l.borough and c.zipcode is not distinct from l.zipcode
+"""
