@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from healthstar.functions import key_time
-from healthstar.operators.cleaning import null_tokens
+from healthstar.operators.cleaning import NULLED_LINES_SQL, null_tokens
 from healthstar.operators.positions import number_rows
 from healthstar.schema import FACT_COLUMNS, RAW_COLUMNS, RAW_TEXT_SCHEMA
 
@@ -197,7 +197,12 @@ def year_layout_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 __all__ = [
+    "CSV_LANDING_ROUNDTRIP_SQL",
     "CSV_OPTIONS",
+    "LATE_LANDINGS_SQL",
+    "PARTITION_FACT_LAYOUT_SQL",
+    "READ_LANDED_BATCHES_SQL",
+    "STAGING_OVERWRITE_SQL",
     "batch_keys",
     "landed_batch_inventory",
     "late_landings",
@@ -208,3 +213,39 @@ __all__ = [
     "write_facts_by_year",
     "year_layout_summary",
 ]
+
+
+# ---------------------------------------------------------------------------------------------
+# Results stated in SQL over the tables registered under their own names (DuckDB dialect);
+# tests run them as an independent check.
+
+_KEY_TIME_SQL = r"strptime(regexp_extract(landing_key, '(\d{8}_\d{6})', 1), '%Y%m%d_%H%M%S')"
+_RAW_LIST_SQL = ", ".join(RAW_COLUMNS)
+
+READ_LANDED_BATCHES_SQL = f"""
+select landing_key, line_no, {_KEY_TIME_SQL} as key_time, {_RAW_LIST_SQL} from ({NULLED_LINES_SQL})
+"""
+
+CSV_LANDING_ROUNDTRIP_SQL = f"select landing_key, line_no, {_RAW_LIST_SQL} from landed_rows"
+
+STAGING_OVERWRITE_SQL = f"""
+select line_no, {_RAW_LIST_SQL} from ({NULLED_LINES_SQL})
+where landing_key = (select landing_key from landed_rows order by {_KEY_TIME_SQL} desc, landing_key desc limit 1)
+"""
+
+PARTITION_FACT_LAYOUT_SQL = """
+select cast(year(inspection_date) as int) as inspection_year, count(*) as rows, min(inspection_date) as first_date,
+       max(inspection_date) as last_date, count(distinct restaurant_id) as distinct_restaurants
+from fact_inspection group by 1
+"""
+
+LATE_LANDINGS_SQL = f"""
+with b as (
+  select landing_key, {_KEY_TIME_SQL} as key_time, min(landed_at) as landed_at from landed_rows group by landing_key
+)
+select l.landing_key, l.key_time, l.landed_at,
+       (epoch_us(l.landed_at) - epoch_us(l.key_time)) // 1000000 as delay_seconds,
+       (select count(*) from b o where o.landing_key <> l.landing_key and o.key_time > l.key_time and o.landed_at < l.landed_at)
+         as overtaken
+from b l where epoch_us(l.landed_at) - epoch_us(l.key_time) > 3600000000
+"""

@@ -148,3 +148,20 @@ def test_fact_layout(spark, sf001, tmp_path):
     direct = facts.groupBy(F.year("inspection_date").alias("y")).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("restaurant_id").alias("r")).collect()
     assert {r.y: (r.n, r.r) for r in direct} == {y: (s.rows, s.distinct_restaurants) for y, s in summary.items()}
     assert 1900 in summary
+
+
+SQL_CASES = [
+    (jobs.read_landed_batches, landing.READ_LANDED_BATCHES_SQL),
+    (jobs.csv_landing_roundtrip, landing.CSV_LANDING_ROUNDTRIP_SQL),
+    (jobs.staging_overwrite, landing.STAGING_OVERWRITE_SQL),
+    (jobs.partition_fact_layout, landing.PARTITION_FACT_LAYOUT_SQL),
+    (jobs.late_landings, landing.LATE_LANDINGS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[j.__name__ for j, _ in SQL_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_matches_sql(spark, request, folder, job, sql):
+    from oracle import assert_same, duck
+    tables_dir = request.getfixturevalue(folder)
+    assert_same(job(spark, tables_dir), duck(tables_dir), sql)
