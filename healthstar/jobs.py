@@ -15,7 +15,7 @@ from healthstar.operators import cleaning, dimensional, noise, quality
 from healthstar.plans import ingestion, loading, publishing, reports
 from healthstar.plans.star_store import StarStore
 from healthstar.schema import FACT_COLUMNS
-from healthstar.session import new_work_dir
+from healthstar.session import new_work_dir, written
 from healthstar.sources import api, jdbc, landing, tables
 from healthstar.streaming import landed_stream
 
@@ -145,6 +145,11 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api.map_api_fields(tables.api_pages(spark, tables_dir))
 
 
+def _written_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched records kept as a table: the duplicate and shuffle steps read them several times."""
+    return written(spark, _records(spark, tables_dir), "records")
+
+
 def inject_case_noise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetched records with names lower-cased (about 10%) or upper-cased (about 9%)."""
     return noise.inject_case_noise(_records(spark, tables_dir)).select("run_id", "record_no", "name")
@@ -162,18 +167,18 @@ def inject_date_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inject_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetched records plus exactly 400 drawn copies per non-empty run."""
-    d = noise.inject_duplicates(_records(spark, tables_dir))
+    d = noise.inject_duplicates(_written_records(spark, tables_dir))
     return d.select("run_id", "record_no", "is_copy", *cleaning.RAW_COLUMNS)
 
 
 def shuffle_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A random position 1..n for every fetched record within its run."""
-    return noise.shuffle_rows(_records(spark, tables_dir)).select("run_id", "record_no", "position")
+    return noise.shuffle_rows(_written_records(spark, tables_dir)).select("run_id", "record_no", "position")
 
 
 def corrupt_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetched runs dirtied the way ingestion dirties them, numbered in shuffled order."""
-    return noise.corrupt_dataset(_records(spark, tables_dir))
+    return noise.corrupt_dataset(_written_records(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- landing zone

@@ -54,3 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one job's written tables."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written(spark: SparkSession, df, purpose: str):
+    """Write ``df`` as a Parquet table in a new folder under the checkpoint root and read it back.
+
+    Later steps that read the result several times then scan files instead of recomputing
+    its plan, and the lineage is cut there, so a lost executor costs a re-read, not a rerun.
+    """
+    path = f"{new_work_dir(spark, purpose)}/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
