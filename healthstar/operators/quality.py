@@ -107,57 +107,72 @@ def _any_over(limits: list[tuple[str, int]]):
     return reduce(lambda a, b: a | b, [F.coalesce(rtrim_length(c) > F.lit(n), F.lit(False)) for c, n in limits])
 
 
-def star_integrity_report(dim_restaurant: DataFrame, dim_location: DataFrame, facts: DataFrame) -> DataFrame:
-    """One row per declared constraint: constraint_name, violations, passed."""
-    spark_limits = {t: [(c, n) for tt, c, n in LENGTH_LIMITS if tt == t] for t, _, _ in LENGTH_LIMITS}
-
-    def pk(df: DataFrame, key: str, name: str) -> DataFrame:
-        nulls = df.agg(F.count_if(F.col(key).isNull()).alias("n"))
-        extra = repeated_keys(df, [key], False).agg(
-            F.coalesce(F.sum(F.col("rows") - 1), F.lit(0))
-        )
-        return nulls.select(F.lit(name).alias("constraint_name"), (F.col("n") + extra.scalar()).cast("long").alias("violations"))
+def _key_stats(df: DataFrame, key: str, **flags) -> DataFrame:
+    """One aggregate per table: rows grouped by the key, then summed.
 
-    r_stats = dim_restaurant.agg(
-        F.count_if(F.col("name").isNull()).alias("restaurant_name_not_null"),
-        F.count_if(_any_over(spark_limits["dim_restaurant"])).alias("_len"),
+    Columns: ``pk`` (rows with a null key plus rows beyond the first of each repeated value)
+    and one count per flag (rows where the flag's condition holds). The grouping has a
+    map-side partial step, so a hot key value costs no single task more than its share.
+    """
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(cond).alias(name) for name, cond in flags.items()]
     )
-    l_stats = dim_location.agg(
-        F.count_if(F.col("borough").isNull()).alias("location_borough_not_null"),
-        F.count_if(_any_over(spark_limits["dim_location"])).alias("_len"),
+    pk = F.when(F.col(key).isNull(), F.col("_n")).otherwise(0) + F.when(F.col("_n") > 1, F.col("_n") - 1).otherwise(0)
+    return per_key.agg(
+        F.coalesce(F.sum(pk), F.lit(0)).cast("long").alias("pk"),
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in flags],
     )
-    f_stats = facts.agg(
-        F.count_if(F.col("restaurant_id").isNull() | F.col("location_id").isNull() | F.col("inspection_date").isNull()).alias("fact_not_null"),
-        F.count_if(F.col("score") < 0).alias("score_nonnegative"),
-        F.count_if(_any_over(spark_limits["fact_inspection"])).alias("_len"),
+
+
+def star_integrity_report(dim_restaurant: DataFrame, dim_location: DataFrame, facts: DataFrame) -> DataFrame:
+    """One row per declared constraint: constraint_name, violations, passed.
+
+    Each table is read once into one keyed aggregate. The fact table is first left-joined to
+    the distinct keys of both dimensions, which are small, so parent checks ride along in the
+    same pass; only the (borough, zipcode) check groups the small location table a second way.
+    """
+    limits = {t: [(c, n) for tt, c, n in LENGTH_LIMITS if tt == t] for t, _, _ in LENGTH_LIMITS}
+    r = _key_stats(
+        dim_restaurant, "restaurant_id",
+        restaurant_name_not_null=F.col("name").isNull(),
+        _len=_any_over(limits["dim_restaurant"]),
     )
-    orphans = orphan_facts(facts, dim_restaurant, dim_location).agg(
-        F.count_if(F.col("missing").isin("restaurant", "both")).alias("fact_restaurant_fk"),
-        F.count_if(F.col("missing").isin("location", "both")).alias("fact_location_fk"),
+    loc = _key_stats(
+        dim_location, "location_id",
+        location_borough_not_null=F.col("borough").isNull(),
+        _len=_any_over(limits["dim_location"]),
+    )
+    r_keys = dim_restaurant.select("restaurant_id").distinct().withColumn("_r", F.lit(True))
+    l_keys = dim_location.select("location_id").distinct().withColumn("_l", F.lit(True))
+    flagged = facts.join(r_keys, "restaurant_id", "left").join(l_keys, "location_id", "left")
+    f = _key_stats(
+        flagged, "inspection_id",
+        fact_not_null=F.col("restaurant_id").isNull() | F.col("location_id").isNull() | F.col("inspection_date").isNull(),
+        fact_restaurant_fk=F.col("restaurant_id").isNotNull() & F.col("_r").isNull(),
+        fact_location_fk=F.col("location_id").isNotNull() & F.col("_l").isNull(),
+        score_nonnegative=F.col("score") < 0,
+        _len=_any_over(limits["fact_inspection"]),
     )
     location_unique = repeated_keys(dim_location, ["borough", "zipcode"], True).agg(
-        F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("location_unique")
+        F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).cast("long").alias("location_unique")
     )
 
-    def named(df: DataFrame, cols: list[str]) -> DataFrame:
-        return df.unpivot([], cols, "constraint_name", "violations").select("constraint_name", F.col("violations").cast("long"))
+    def named(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+        cols = [F.col(src).alias(dst) for src, dst in mapping.items()]
+        return df.select(*cols).unpivot([], list(mapping.values()), "constraint_name", "violations")
 
-    lengths = r_stats.select(
-        F.lit("length_limits").alias("constraint_name"),
-        (F.col("_len") + l_stats.select("_len").scalar() + f_stats.select("_len").scalar()).cast("long").alias("violations"),
-    )
+    # Each table's length count appears under length_limits; the final sum adds them up.
     parts = [
-        pk(dim_restaurant, "restaurant_id", "restaurant_pk"),
-        pk(dim_location, "location_id", "location_pk"),
-        pk(facts, "inspection_id", "inspection_pk"),
-        named(location_unique, ["location_unique"]),
-        named(r_stats, ["restaurant_name_not_null"]),
-        named(l_stats, ["location_borough_not_null"]),
-        named(f_stats, ["fact_not_null", "score_nonnegative"]),
-        named(orphans, ["fact_restaurant_fk", "fact_location_fk"]),
-        lengths,
+        named(r, {"pk": "restaurant_pk", "restaurant_name_not_null": "restaurant_name_not_null", "_len": "length_limits"}),
+        named(loc, {"pk": "location_pk", "location_borough_not_null": "location_borough_not_null", "_len": "length_limits"}),
+        named(f, {
+            "pk": "inspection_pk", "fact_not_null": "fact_not_null", "fact_restaurant_fk": "fact_restaurant_fk",
+            "fact_location_fk": "fact_location_fk", "score_nonnegative": "score_nonnegative", "_len": "length_limits",
+        }),
+        named(location_unique, {"location_unique": "location_unique"}),
     ]
-    return _union(parts).withColumn("passed", F.col("violations") == 0)
+    totals = _union(parts).groupBy("constraint_name").agg(F.sum("violations").cast("long").alias("violations"))
+    return totals.select("constraint_name", "violations", (F.col("violations") == 0).alias("passed"))
 
 
 def duplicate_facts(facts: DataFrame) -> DataFrame:

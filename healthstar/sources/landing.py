@@ -56,7 +56,8 @@ def landed_batch_inventory(landed: DataFrame) -> DataFrame:
     Candidates are found by an order-independent fingerprint (two 64-bit hash sums and the
     line count), then confirmed by joining their rows to the original's, so a fingerprint
     collision can never name a wrong original. Each key is compared with one original only,
-    never pairwise within a group.
+    never pairwise within a group, and only the rows of candidate keys and of the originals
+    they name are shuffled for that comparison.
     """
     cols = ["line_no", *RAW_COLUMNS]
     h1 = F.xxhash64(F.lit("a"), *cols).cast("decimal(38,0)")
@@ -75,7 +76,10 @@ def landed_batch_inventory(landed: DataFrame) -> DataFrame:
     ).select("landing_key", F.col("_orig.landing_key").alias("_orig_key"), "lines")
 
     mine = landed.select("landing_key", *cols).join(cand, "landing_key")
-    theirs = landed.select(F.col("landing_key").alias("_orig_key"), *[F.col(c).alias(f"_o_{c}") for c in cols])
+    originals = cand.select(F.col("_orig_key").alias("landing_key")).distinct()
+    theirs = landed.join(originals, "landing_key", "left_semi").select(
+        F.col("landing_key").alias("_orig_key"), *[F.col(c).alias(f"_o_{c}") for c in cols]
+    )
     cond = [mine["_orig_key"] == theirs["_orig_key"]] + [mine[c].eqNullSafe(theirs[f"_o_{c}"]) for c in cols]
     matched = mine.join(theirs, cond).groupBy("landing_key", mine["_orig_key"], "lines").agg(F.count(F.lit(1)).alias("_m"))
     confirmed = matched.where(F.col("_m") == F.col("lines")).select("landing_key", F.col("_orig_key").alias("replay_of"))
