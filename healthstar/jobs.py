@@ -502,7 +502,13 @@ def jdbc_star_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The star tables copied into an embedded database and verified by reading them back."""
     r, loc, f = tables.star_tables(spark, tables_dir)
     url = jdbc.EMBEDDED_URL.format(name=new_work_dir(spark, "jdbc").rsplit("/", 1)[-1])
-    out = jdbc.export_and_verify(spark, {"dim_restaurant": r, "dim_location": loc, "fact_inspection": f}, url, jdbc.EMBEDDED_DRIVER)
+    out = jdbc.export_and_verify(
+        spark,
+        {"dim_restaurant": r, "dim_location": loc, "fact_inspection": f},
+        url,
+        jdbc.EMBEDDED_DRIVER,
+        id_columns={"dim_location": "location_id", "fact_inspection": "inspection_id"},
+    )
     return spark.createDataFrame(out.collect(), out.schema)
 
 

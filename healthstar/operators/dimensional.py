@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from healthstar.functions import hash_order
 from healthstar.operators.cleaning import CLEAN_DATASET_SQL
+from healthstar.sources.landing import LATEST_KEY_SQL
 from healthstar.operators.positions import hash_block, number_rows, running_total_before
 from healthstar.schema import DENORMALIZED_COLUMNS
 
@@ -199,3 +200,21 @@ select c.landing_key, c.line_no, c.borough, c.zipcode, l.location_id
 from ({CLEAN_DATASET_SQL}) c
 left join dim_location l on c.borough is not distinct from l.borough and c.zipcode is not distinct from l.zipcode
 """
+
+# Restaurants of the latest batch against the dimension: the type-1 upsert and its preview.
+_LATEST_FIRSTS_SQL = f"""
+select * from ({FIRST_ROW_PER_RESTAURANT_SQL}) where landing_key = ({LATEST_KEY_SQL})
+"""
+
+UPSERT_RESTAURANT_DIM_SQL = f"""
+select coalesce(i.restaurant_id, d.restaurant_id) as restaurant_id,
+       case when i.restaurant_id is not null then i.name else d.name end as name,
+       case when i.restaurant_id is not null then i.category else d.category end as category
+from dim_restaurant d full outer join ({_LATEST_FIRSTS_SQL}) i on d.restaurant_id = i.restaurant_id
+"""
+
+RESTAURANT_ATTRIBUTE_CHANGES_SQL = f"""
+select d.restaurant_id, d.name as old_name, i.name as new_name, d.category as old_category, i.category as new_category
+from dim_restaurant d join ({_LATEST_FIRSTS_SQL}) i on d.restaurant_id = i.restaurant_id
+where d.name is distinct from i.name or d.category is distinct from i.category
+"""

@@ -232,9 +232,11 @@ select landing_key, line_no, {_KEY_TIME_SQL} as key_time, {_RAW_LIST_SQL} from (
 
 CSV_LANDING_ROUNDTRIP_SQL = f"select landing_key, line_no, {_RAW_LIST_SQL} from landed_rows"
 
+# The landing key with the latest key time (ties: the greatest key).
+LATEST_KEY_SQL = f"select landing_key from landed_rows order by {_KEY_TIME_SQL} desc, landing_key desc limit 1"
+
 STAGING_OVERWRITE_SQL = f"""
-select line_no, {_RAW_LIST_SQL} from ({NULLED_LINES_SQL})
-where landing_key = (select landing_key from landed_rows order by {_KEY_TIME_SQL} desc, landing_key desc limit 1)
+select line_no, {_RAW_LIST_SQL} from ({NULLED_LINES_SQL}) where landing_key = ({LATEST_KEY_SQL})
 """
 
 PARTITION_FACT_LAYOUT_SQL = """

@@ -21,6 +21,7 @@ SQL_CASES = [
     (jobs.first_row_per_restaurant, dimensional.FIRST_ROW_PER_RESTAURANT_SQL),
     (jobs.distinct_locations, dimensional.DISTINCT_LOCATIONS_SQL),
     (jobs.attach_location_id, dimensional.ATTACH_LOCATION_ID_SQL),
+    (jobs.restaurant_attribute_changes, dimensional.RESTAURANT_ATTRIBUTE_CHANGES_SQL),
 ]
 
 FACT_VALUES = ["restaurant_id", "inspection_date", "score", "grade", "violation_description", "critical_flag"]
@@ -200,3 +201,13 @@ def test_attribute_changes_preview(spark, sf001):
     changes = jobs.restaurant_attribute_changes(spark, sf001).collect()
     for c in changes:
         assert (c.old_name, c.old_category) != (c.new_name, c.new_category)
+
+
+def test_upsert_matches_sql(spark, sf001):
+    assert_same(jobs.upsert_restaurant_dim(spark, sf001), duck(sf001), dimensional.UPSERT_RESTAURANT_DIM_SQL)
+
+
+def test_upsert_refuses_a_batch_with_null_ids(spark, odd):
+    from healthstar.plans.loading import BatchRejected
+    with pytest.raises(BatchRejected):
+        jobs.upsert_restaurant_dim(spark, odd)
