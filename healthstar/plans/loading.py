@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from healthstar.operators import cleaning, dimensional
 from healthstar.plans.star_store import LOADED, REJECTED, StarStore
-from healthstar.schema import FACT_COLUMNS, RAW_COLUMNS
+from healthstar.schema import DIM_LOCATION_SCHEMA, FACT_COLUMNS, RAW_COLUMNS
 from healthstar.sources.landing import overwrite_staging
 
 log = logging.getLogger(__name__)
@@ -79,7 +79,6 @@ def load_batches(store: StarStore, landed: DataFrame, strict: bool = False) -> L
 
     dim_version = state.dim_version
     max_inspection_id = state.max_inspection_id
-    dims = facts = None
     if counts.accepted:
         accepted = metrics.where(F.col("ready")).select("landing_key", "landed_at")
         ok = clean.join(accepted, "landing_key")
@@ -87,17 +86,18 @@ def load_batches(store: StarStore, landed: DataFrame, strict: bool = False) -> L
         incoming = firsts.groupBy("restaurant_id").agg(
             F.max(F.struct("landed_at", "landing_key", "name", "category")).alias("_last")
         ).select("restaurant_id", "_last.name", "_last.category")
-        new_r = dimensional.upsert_dimension(store.dim_restaurant(), incoming, ["restaurant_id"], ["name", "category"])
-        new_l = dimensional.add_new_members(store.dim_location(), ok, "location_id", ["borough", "zipcode"])
-        dims = (new_r, new_l)
-        with_loc = dimensional.attach_key(ok, new_l, ["borough", "zipcode"], "location_id")
+        new_r = dimensional.upsert_dimension(store.dim_restaurant(state), incoming, ["restaurant_id"], ["name", "category"])
+        new_l = dimensional.add_new_members(store.dim_location(state), ok, "location_id", ["borough", "zipcode"])
+        # Dimensions first; facts then look their location up in the written snapshot, so the
+        # new location ids are computed once and the facts carry exactly the stored ids.
+        store.write_version(version, None, new_r, new_l)
+        written_l = store.spark.read.schema(DIM_LOCATION_SCHEMA).parquet(store.path("dim_location", version))
+        with_loc = dimensional.attach_key(ok, written_l, ["borough", "zipcode"], "location_id")
         facts = dimensional.assign_ids(with_loc, state.max_inspection_id, "inspection_id", F.col("landed_at")).select(*FACT_COLUMNS)
-        dim_version = version
-
-    if dims is not None:
-        store.write_version(version, None, dims[0], dims[1], facts)
+        store.write_version(version, None, facts=facts)
         written = spark.read.parquet(store.path("fact_inspection", version))
         max_inspection_id = written.agg(F.coalesce(F.max("inspection_id"), F.lit(state.max_inspection_id))).first()[0]
+        dim_version = version
 
     now = dt.datetime.now(dt.timezone.utc)
     ledger = metrics.select(
