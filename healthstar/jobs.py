@@ -442,23 +442,19 @@ def _denormalized(store: StarStore) -> DataFrame:
     return dimensional.denormalize(f, r, loc)
 
 
-def _latest_ready_key(landed: DataFrame) -> str | None:
-    ready = cleaning.batch_load_readiness(landed).where(F.col("ready")).select("landing_key")
-    return landing.latest_key(landed.join(ready, "landing_key", "left_semi"))
-
-
 def load_star_schema(spark: SparkSession, tables_dir: str, landing_key: str | None = None) -> DataFrame:
     """Validate one cleaned batch and load it; the new facts.
 
-    The default batch is the latest one the load accepts; a named batch that fails
-    validation stops the job with nothing written.
+    The default batch is the latest one the load accepts, found in the same cleaning pass
+    as the load itself; a named batch that fails validation stops the job with nothing
+    written.
     """
     store = _store_from_tables(spark, tables_dir, "star")
     landed = tables.landed_rows(spark, tables_dir)
-    key = landing_key or _latest_ready_key(landed)
-    if key is None:
-        raise loading.BatchRejected("no landed batch passes validation")
-    result = loading.load_batches(store, landed.where(F.col("landing_key") == key), strict=True)
+    if landing_key:
+        result = loading.load_batches(store, landed.where(F.col("landing_key") == landing_key), strict=True)
+    else:
+        result = loading.load_batches(store, landed, latest_ready_only=True)
     return spark.read.parquet(store.path("fact_inspection", result.version)).select(*FACT_COLUMNS)
 
 

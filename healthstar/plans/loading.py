@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from healthstar import functions as fx
 from healthstar.operators import cleaning, dimensional
 from healthstar.plans.star_store import LOADED, REJECTED, StarStore
 from healthstar.schema import DIM_LOCATION_SCHEMA, FACT_COLUMNS, RAW_COLUMNS
@@ -45,13 +46,16 @@ def _reason() -> F.Column:
     return F.when(~F.col("ready"), F.concat_ws("; ", *parts))
 
 
-def load_batches(store: StarStore, landed: DataFrame, strict: bool = False) -> LoadResult:
+def load_batches(store: StarStore, landed: DataFrame, strict: bool = False, latest_ready_only: bool = False) -> LoadResult:
     """Load every batch of ``landed`` (landing_key, line_no, landed_at, ten text columns).
 
     Batches are applied in order of landed_at, then landing_key. A batch with a kept line
     lacking restaurant_id, a text over its length limit, or no kept lines is rejected and
     writes nothing; with ``strict`` any rejection raises ``BatchRejected`` before any write.
     All writes of accepted batches happen after validation; the ledger write commits them.
+    With ``latest_ready_only`` only the batch with the latest key time among those that pass
+    validation is loaded (and recorded); the others are validated in the same pass and left
+    alone.
     """
     spark = store.spark
     state = store._require()
@@ -66,6 +70,11 @@ def load_batches(store: StarStore, landed: DataFrame, strict: bool = False) -> L
     metrics = cleaning.metrics_of_groups(groups).join(arrival, "landing_key")
     metrics.write.mode("overwrite").parquet(f"{work}/metrics")
     metrics = spark.read.parquet(f"{work}/metrics")
+    if latest_ready_only:
+        row = metrics.where(F.col("ready")).agg(F.max(F.struct(fx.key_time("landing_key"), F.col("landing_key"))).alias("m")).first()
+        if row.m is None:
+            raise BatchRejected("no batch passes validation")
+        metrics = metrics.where(F.col("landing_key") == F.lit(row.m.landing_key))
     clean = cleaning.kept_lines(groups)
 
     counts = metrics.agg(

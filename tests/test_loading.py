@@ -211,3 +211,14 @@ def test_upsert_refuses_a_batch_with_null_ids(spark, odd):
     from healthstar.plans.loading import BatchRejected
     with pytest.raises(BatchRejected):
         jobs.upsert_restaurant_dim(spark, odd)
+
+
+def test_default_star_load_takes_the_latest_valid_batch(spark, sf001):
+    from test_landing import key_time
+    ready = _readiness(spark, sf001)
+    latest = max((k for k, ok in ready.items() if ok), key=lambda k: (key_time(k), k))
+    by_default = jobs.load_star_schema(spark, sf001)
+    named = jobs.load_star_schema(spark, sf001, landing_key=latest)
+    assert Counter(tuple(r) for r in by_default.collect()) == Counter(tuple(r) for r in named.collect())
+    clean = jobs.clean_dataset(spark, sf001).where(F.col("landing_key") == latest).count()
+    assert by_default.count() == clean
