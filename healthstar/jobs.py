@@ -307,6 +307,12 @@ def monthly_volume_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.monthly_volume_by_borough(f, loc)
 
 
+def grade_distribution_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts per borough and grade with their share of the borough's facts."""
+    _, loc, f = tables.star_tables(spark, tables_dir)
+    return reports.grade_distribution_by_borough(f, loc)
+
+
 # ---------------------------------------------------------------- landing zone: inventory and files
 
 

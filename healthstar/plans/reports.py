@@ -328,6 +328,34 @@ from fact_inspection f join dim_location l on f.location_id = l.location_id
 group by 1, 2
 """
 
+def grade_distribution_by_borough(facts: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Per borough and grade: facts and their share of the borough's facts, in percent.
+
+    Facts are counted per (location, grade) before the join; borough totals come from a
+    second aggregate of the same partial counts and are joined back, so no window has to
+    hold a borough's grades in one task. The share is exact and rounded half away from zero.
+    """
+    pre = facts.groupBy("location_id", "grade").agg(F.count(F.lit(1)).alias("_n"))
+    j = pre.join(dim_location.select("location_id", "borough"), "location_id")
+    per_grade = j.groupBy("borough", "grade").agg(F.sum("_n").alias("_n"))
+    totals = per_grade.groupBy(F.col("borough").alias("_b")).agg(F.sum("_n").alias("_t"))
+    out = per_grade.join(totals, F.col("borough").eqNullSafe(F.col("_b")))
+    return out.select(
+        "borough",
+        "grade",
+        F.col("_n").cast("long").alias("total_inspections"),
+        round_half_up_ratio(F.col("_n") * 100, F.col("_t")).alias("share_pct"),
+    )
+
+
+GRADE_DISTRIBUTION_BY_BOROUGH_SQL = """
+select l.borough, f.grade, count(*) as total_inspections,
+       ((200 * 100 * count(*) + sum(count(*)) over (partition by l.borough))
+         // (2 * sum(count(*)) over (partition by l.borough))) / 100.0 as share_pct
+from fact_inspection f join dim_location l on f.location_id = l.location_id
+group by l.borough, f.grade
+"""
+
 # The six reports published together, by table name.
 PUBLISHED_REPORTS = [
     "cleanest_per_borough",
@@ -360,6 +388,7 @@ __all__ = [
     "critical_monthly_trend",
     "critical_rate_by_borough",
     "critical_rate_by_cuisine",
+    "grade_distribution_by_borough",
     "monthly_volume",
     "monthly_volume_by_borough",
     "restaurant_inspection_summary",

@@ -25,6 +25,7 @@ CASES = [
     (jobs.borough_category_scores, reports.BOROUGH_CATEGORY_SCORES_SQL),
     (jobs.critical_rate_by_borough, reports.CRITICAL_RATE_BY_BOROUGH_SQL),
     (jobs.monthly_volume_by_borough, reports.MONTHLY_VOLUME_BY_BOROUGH_SQL),
+    (jobs.grade_distribution_by_borough, reports.GRADE_DISTRIBUTION_BY_BOROUGH_SQL),
 ]
 
 
@@ -112,3 +113,15 @@ def test_publish_reports_writes_six_tables(spark, sf001):
     got = {r.report_name: r.rows for r in jobs.publish_reports(spark, sf001).collect()}
     assert len(got) == 6
     assert got["borough_scores"] == jobs.borough_scores(spark, sf001).count()
+
+
+def test_grade_shares_cover_each_borough(spark, sf001):
+    rows = jobs.grade_distribution_by_borough(spark, sf001).collect()
+    totals = {}
+    for r in rows:
+        totals.setdefault(r.borough, 0)
+        totals[r.borough] += r.total_inspections
+    by_borough = {r.borough: r.total_inspections for r in jobs.critical_rate_by_borough(spark, sf001).collect()}
+    assert totals == by_borough
+    for b in totals:
+        assert abs(sum(r.share_pct for r in rows if r.borough == b) - 100) < 0.01 * len(rows)
