@@ -222,3 +222,23 @@ def test_default_star_load_takes_the_latest_valid_batch(spark, sf001):
     assert Counter(tuple(r) for r in by_default.collect()) == Counter(tuple(r) for r in named.collect())
     clean = jobs.clean_dataset(spark, sf001).where(F.col("landing_key") == latest).count()
     assert by_default.count() == clean
+
+
+def test_stream_of_many_files_equals_pending(spark, sf001):
+    """Batches landing one file at a time, loaded micro-batch by micro-batch, give the same star."""
+    landed = tables.landed_rows(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="landing-stream-", dir="/tmp")
+    for i, key in enumerate(_arrival_order(spark, sf001)):
+        landed.where(F.col("landing_key") == key).coalesce(1).write.parquet(os.path.join(folder, f"part-{i:04d}"))
+        # Files are taken in modification order; keep arrival order visible to the stream.
+        for name in os.listdir(os.path.join(folder, f"part-{i:04d}")):
+            os.utime(os.path.join(folder, f"part-{i:04d}", name), (1_700_000_000 + i, 1_700_000_000 + i))
+    files = spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(folder)
+    streamed = _store(spark, sf001)
+    landed_stream.drain(files, streamed, os.path.join(streamed.root, "_checkpoint"))
+    pending = _store(spark, sf001)
+    loading.load_pending_batches(pending, landed)
+    assert streamed.state().version > 1
+    assert _final(streamed) == _final(pending)
+    ids = [r.inspection_id for r in streamed.facts().collect()]
+    assert len(ids) == len(set(ids))
