@@ -16,7 +16,7 @@ from healthstar.functions import landing_key_for
 from healthstar.operators.noise import DEFAULT_SEED, corrupt_dataset
 from healthstar.schema import RAW_COLUMNS
 from healthstar.sources import api
-from healthstar.sources.landing import read_csv_batches, write_csv_batches
+from healthstar.sources.landing import landed_keys, read_csv_batches, write_csv_batches
 
 
 class NothingLanded(Exception):
@@ -30,7 +30,7 @@ def run_landing_times(pages: DataFrame) -> DataFrame:
 
 def _existing_keys(spark: SparkSession, landing_root: str) -> DataFrame | None:
     try:
-        return read_csv_batches(spark, landing_root).select("landing_key").distinct()
+        return landed_keys(spark, landing_root)
     except AnalysisException:
         return None
 
@@ -92,7 +92,11 @@ def land_runs(
 
 
 def landed_lines(spark: SparkSession, landing_root: str, runs: DataFrame) -> DataFrame:
-    """Lines read back from the landing zone for the landed runs: run_id, landing_key, line_no, ten columns."""
-    back = read_csv_batches(spark, landing_root)
+    """Lines read back from the landing zone for the landed runs: run_id, landing_key, line_no, ten columns.
+
+    Only the folders of the landed keys are read; the keys, one per run, are few.
+    """
     keys = runs.where(F.col("landed")).select("run_id", "landing_key")
+    names = [r.landing_key for r in keys.select("landing_key").collect()]
+    back = read_csv_batches(spark, landing_root, names)
     return back.join(keys, "landing_key").select("run_id", "landing_key", "line_no", *RAW_COLUMNS)

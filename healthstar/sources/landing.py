@@ -146,14 +146,27 @@ def write_csv_batches(batches: DataFrame, root: str, mode: str = "errorifexists"
     )
 
 
-def read_csv_batches(spark: SparkSession, root: str) -> DataFrame:
+def landed_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The landing keys that have CSV files under ``root``, from the file listing alone.
+
+    The binary-file source lists files without reading them when their content is not
+    selected, so this costs a directory listing, not a scan of the landing zone.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(root)
+    return files.select("landing_key").distinct()
+
+
+def read_csv_batches(spark: SparkSession, root: str, keys: list[str] | None = None) -> DataFrame:
     """Read CSV batches with an all-text schema: landing_key, line_no (position in file order), ten columns.
 
     Files are not split (quoted line breaks), so each is read in order by one task; rows are
-    numbered per file, and files of a key follow their part numbers.
+    numbered per file, and files of a key follow their part numbers. With ``keys`` only those
+    batches' folders are read (partition pruning on the landing key).
     """
     schema = T.StructType([*RAW_TEXT_SCHEMA.fields, T.StructField("landing_key", T.StringType())])
     raw = spark.read.schema(schema).options(**CSV_OPTIONS).csv(root)
+    if keys is not None:
+        raw = raw.where(F.col("landing_key").isin(keys))
     d = raw.select(
         "landing_key",
         *RAW_COLUMNS,
@@ -210,6 +223,7 @@ __all__ = [
     "batch_keys",
     "landed_batch_inventory",
     "late_landings",
+    "landed_keys",
     "latest_key",
     "overwrite_staging",
     "read_csv_batches",
