@@ -1,6 +1,6 @@
 """Date and time column expressions: mixed-format date parsing, landing key times, labels.
 
-Dates are assembled from regex-extracted parts with ``make_date`` after an explicit calendar
+Dates are assembled from their digit parts with ``make_date`` after an explicit calendar
 check, so results never depend on the session's datetime parser policy or ANSI setting.
 """
 
@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_DAY = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
-_SLASH = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
-_DASH_DAY_MONTH_YEAR = r"^(\d{1,2})-(\d{1,2})-(\d{4})\z"
-_ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{3})\z"
+# Digits and separators of every day-only format (yyyy-M-d, M/d/yyyy, d/M/yyyy, M-d-yyyy,
+# d-M-yyyy); the part lengths then tell the formats apart.
+_DAY_SHAPE = r"^\d{1,4}[-/]\d{1,2}[-/]\d{1,4}\z"
+_ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}\z"
 _KEY_TIME = r"(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})(\d{2})"
 
 # Formats tried in order by ``parse_mixed_dates``; the first valid reading wins. Slash and
@@ -28,11 +28,13 @@ def _col(c: Column | str) -> Column:
 def valid_date(year: Column, month: Column, day: Column) -> Column:
     """The calendar date of integer parts, or null when they name no valid date."""
     y, m, d = year.cast("int"), month.cast("int"), day.cast("int")
-    first = F.make_date(y, m, F.lit(1))
-    ok = F.when(
-        (y >= 1) & (m >= 1) & (m <= 12) & (d >= 1),
-        d <= F.dayofmonth(F.last_day(first)),
+    leap = (F.pmod(y, F.lit(4)) == 0) & ((F.pmod(y, F.lit(100)) != 0) | (F.pmod(y, F.lit(400)) == 0))
+    days_in_month = (
+        F.when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(m.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
     )
+    ok = (y >= 1) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= days_in_month)
     return F.when(ok, F.make_date(y, m, d))
 
 
@@ -40,22 +42,34 @@ def _parts(c: Column, pattern: str, n: int) -> list[Column]:
     return [F.regexp_extract(c, pattern, i) for i in range(1, n + 1)]
 
 
+def _three_parts(c: Column, sep: str, lengths: tuple[str, str, str]) -> tuple[Column, list[Column]]:
+    """(text splits on ``sep`` into three parts of the given lengths, the parts).
+
+    A length is "4" (exactly four) or "2" (one or two); the caller has already checked that
+    the text is digits and separators of the day shape.
+    """
+    parts = F.split(c, sep)
+    cols = [parts.getItem(i) for i in range(3)]
+    ok = F.size(parts) == 3
+    for p, n in zip(cols, lengths):
+        ok = ok & ((F.length(p) == 4) if n == "4" else (F.length(p) <= 2))
+    return ok, cols
+
+
 def _read(c: Column, fmt: str) -> Column:
+    day_shape = c.rlike(_DAY_SHAPE)
     if fmt == "yyyy-M-d":
-        y, m, d = _parts(c, _ISO_DAY, 3)
-        return F.when(c.rlike(_ISO_DAY), valid_date(y, m, d))
-    if fmt in ("M/d/yyyy", "d/M/yyyy"):
-        a, b, y = _parts(c, _SLASH, 3)
-        m, d = (a, b) if fmt.startswith("M") else (b, a)
-        return F.when(c.rlike(_SLASH), valid_date(y, m, d))
-    if fmt in ("M-d-yyyy", "d-M-yyyy"):
-        a, b, y = _parts(c, _DASH_DAY_MONTH_YEAR, 3)
+        ok, (y, m, d) = _three_parts(c, "-", ("4", "2", "2"))
+        return F.when(day_shape & ok, valid_date(y, m, d))
+    if fmt in ("M/d/yyyy", "d/M/yyyy", "M-d-yyyy", "d-M-yyyy"):
+        ok, (a, b, y) = _three_parts(c, "/" if "/" in fmt else "-", ("2", "2", "4"))
         m, d = (a, b) if fmt.startswith("M") else (b, a)
-        return F.when(c.rlike(_DASH_DAY_MONTH_YEAR), valid_date(y, m, d))
+        return F.when(day_shape & ok, valid_date(y, m, d))
     if fmt == "yyyy-MM-dd'T'HH:mm:ss.SSS":
-        y, m, d, hh, mm, ss, _ = _parts(c, _ISO_TIMESTAMP, 7)
+        shape = (F.length(c) == 23) & c.rlike(_ISO_TIMESTAMP)
+        y, m, d, hh, mm, ss = [F.substring(c, pos, n) for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
         time_ok = (hh.cast("int") <= 23) & (mm.cast("int") <= 59) & (ss.cast("int") <= 59)
-        return F.when(c.rlike(_ISO_TIMESTAMP) & time_ok, valid_date(y, m, d))
+        return F.when(shape, F.when(time_ok, valid_date(y, m, d)))
     raise ValueError(f"unsupported date format: {fmt}")
 
 
