@@ -17,9 +17,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Space, tab, line feed, vertical tab, form feed and carriage return.
+_WHITESPACE = " \t\n\u000b\f\r"
+
+
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(_WHITESPACE))
 
 
 def coerce_int(c: Column | str, default: int | None = 0) -> Column:
