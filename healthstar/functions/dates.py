@@ -56,32 +56,49 @@ def _three_parts(c: Column, sep: str, lengths: tuple[str, str, str]) -> tuple[Co
     return ok, cols
 
 
-def _read(c: Column, fmt: str) -> Column:
-    day_shape = c.rlike(_DAY_SHAPE)
+_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
+
+
+def _read_day(c: Column, fmt: str) -> Column:
+    """Reading of a day-only format, for text already known to have the day shape."""
     if fmt == "yyyy-M-d":
         ok, (y, m, d) = _three_parts(c, "-", ("4", "2", "2"))
-        return F.when(day_shape & ok, valid_date(y, m, d))
+        return F.when(ok, valid_date(y, m, d))
     if fmt in ("M/d/yyyy", "d/M/yyyy", "M-d-yyyy", "d-M-yyyy"):
         ok, (a, b, y) = _three_parts(c, "/" if "/" in fmt else "-", ("2", "2", "4"))
         m, d = (a, b) if fmt.startswith("M") else (b, a)
-        return F.when(day_shape & ok, valid_date(y, m, d))
-    if fmt == "yyyy-MM-dd'T'HH:mm:ss.SSS":
-        shape = (F.length(c) == 23) & c.rlike(_ISO_TIMESTAMP)
-        y, m, d, hh, mm, ss = [F.substring(c, pos, n) for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
-        time_ok = (hh.cast("int") <= 23) & (mm.cast("int") <= 59) & (ss.cast("int") <= 59)
-        return F.when(shape, F.when(time_ok, valid_date(y, m, d)))
+        return F.when(ok, valid_date(y, m, d))
     raise ValueError(f"unsupported date format: {fmt}")
 
 
+def _read_timestamp(c: Column) -> Column:
+    shape = (F.length(c) == 23) & c.rlike(_ISO_TIMESTAMP)
+    y, m, d, hh, mm, ss = [F.substring(c, pos, n) for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+    time_ok = (hh.cast("int") <= 23) & (mm.cast("int") <= 59) & (ss.cast("int") <= 59)
+    return F.when(shape, F.when(time_ok, valid_date(y, m, d)))
+
+
+def _read(c: Column, fmt: str) -> Column:
+    if fmt == _TIMESTAMP_FORMAT:
+        return _read_timestamp(c)
+    return F.when(c.rlike(_DAY_SHAPE), _read_day(c, fmt))
+
+
 def parse_mixed_dates(c: Column | str, formats: list[str] = MONTH_FIRST_FORMATS) -> Column:
     """Date of the first format in ``formats`` that the whole text matches as a valid date.
 
     Null for null text or when no format fits (e.g. "2024-02-30T00:00:00.000" or "TBD").
     Supported formats are those of ``MONTH_FIRST_FORMATS``; pass ``DAY_FIRST_FORMATS`` to
-    read ambiguous slash and dash dates day-first.
+    read ambiguous slash and dash dates day-first. Day-only formats and the timestamp format
+    never match the same text, so the day shape is checked once and the day formats are
+    tried in order behind it.
     """
     c = _col(c)
-    return F.coalesce(*[_read(c, f) for f in formats])
+    day_formats = [f for f in formats if f != _TIMESTAMP_FORMAT]
+    out = F.when(c.rlike(_DAY_SHAPE), F.coalesce(*[_read_day(c, f) for f in day_formats])) if day_formats else None
+    if _TIMESTAMP_FORMAT in formats:
+        out = _read_timestamp(c) if out is None else F.coalesce(out, _read_timestamp(c))
+    return out
 
 
 def is_slash_date(c: Column | str) -> Column:
