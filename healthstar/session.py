@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -65,3 +67,17 @@ def written(spark: SparkSession, df, purpose: str):
     path = f"{new_work_dir(spark, purpose)}/table"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that Python steps need no installation there."""
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        package = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="healthstar-code-")), "healthstar")
+        shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package))
+        context.addPyFile(f"{archive}.zip")
+        _shipped.add(context.applicationId)
