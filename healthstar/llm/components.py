@@ -1,0 +1,42 @@
+"""Connected components of a graph given as a table of links, by stars that shrink round by round."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from healthstar.session import written
+
+
+def _star(links: DataFrame, large: bool) -> DataFrame:
+    """Link each node's larger (or else its smaller) neighbours to the least node around it."""
+    if large:
+        around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    else:
+        around = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = around.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+    joined = around.join(least, "a")
+    if large:
+        moved = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
+    else:
+        moved = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
+            least.select("a", F.col("least").alias("b"))
+        )
+    return moved.where(F.col("a") != F.col("b")).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Rows (node, component) for every node of ``links`` (a, b) that isn't the least of its component.
+
+    ``component`` is the least node that can be reached. Each round is written to the shared
+    folder, so a lost executor costs one round at most.
+    """
+    spark = links.sparkSession
+    links = written(spark, links.where(F.col("a") != F.col("b")).distinct(), "links")
+    before = None
+    while True:
+        links = written(spark, _star(_star(links, large=True), large=False), "links")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        before = now

@@ -42,7 +42,8 @@ def with_row_keys(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
 
 def partitions(docs: DataFrame) -> int:
-    return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Partitions for matching: four times those of a shuffle, as its arrays are held whole and sorted."""
+    return 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _judge(runs: np.ndarray, earlier: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
