@@ -105,4 +105,5 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     judged = measured.withColumn("base_failed", _broken(BASE_RULES)).withColumn(
         "kept", ~F.col("base_failed") & ~_broken(RULES)
     )
-    return judged.select(*given, *MEASURES)
+    # Inlined from a struct, as a later filter on one of them would otherwise move below and compute all measures anew.
+    return judged.select(*given, F.inline(F.array(F.struct(*MEASURES))))
