@@ -159,6 +159,8 @@ def leaks_in(block: Block, q: Questions) -> list[list[tuple]]:
         return found
     low = np.searchsorted(q.hashes, t.windows)
     hit = np.flatnonzero(q.hashes[np.minimum(low, len(q.hashes) - 1)] == t.windows)
+    if not len(hit):
+        return found
     count = np.searchsorted(q.hashes, t.windows[hit], "right") - low[hit]
     entry = np.repeat(low[hit] - np.cumsum(count) + count, count) + np.arange(count.sum())
     at = np.repeat(t.start[hit], count)

@@ -152,7 +152,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     Earlier means a smaller ``doc_id``; a null id is the largest, and rows that repeat an id do
     not take words from each other. Words are divided at ASCII white space. Adds ``n_words`` and
     ``n_removed``; kept words are joined by one space. Texts under ``WINDOW`` words, empty texts
-    and nulls (read as empty) lose nothing. Columns of the added names are replaced.
+    and nulls (read as empty) lose nothing. Columns of the added names are replaced; columns named ``doc``, ``row`` or ``spans`` are left out.
     """
     spark = docs.sparkSession
     given = docs.drop("n_words", "n_removed", "doc", "row", "spans")

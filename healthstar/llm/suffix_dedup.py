@@ -221,7 +221,7 @@ def remove_repeated_bytes(
     runs) and ``kept`` (the other bytes; binary, as a repeat may begin within a character). With
     ``whole_characters``, characters that are only partly covered stay. A null text counts as
     empty; shorter texts lose nothing; rows that repeat an id count as texts of their own.
-    Columns of the added names are replaced.
+    Columns of the added names are replaced; columns named ``doc``, ``row`` or ``spans`` are left out.
     """
     spark = docs.sparkSession
     added = {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept": "binary"}
