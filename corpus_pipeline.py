@@ -16,32 +16,44 @@ from healthstar.session import ship_package, written
 from healthstar.sources.tables import read_table
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """The id, the text and one column with all others, so that no operator's own columns clash with them."""
+    others = [docs[f"`{c}`"] for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others).alias("given"))
+
+
+def unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*(F.col(c) if c in ("doc_id", "text") else F.col("given")[c].alias(c) for c in columns))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Only documents that break no quality rule."""
-    return quality_rules.judge(docs).where("kept").select(*docs.columns)
+    return unpacked(quality_rules.judge(packed(docs)).where("kept"), docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies."""
+    """One document, the one with the smallest id, of each group of near copies; of repeated rows one."""
     ship_package(spark)
-    first = simhash_dedup.near_duplicate_groups(docs).where("first")
-    return with_row_keys(docs).join(first.select("doc", "row"), ["doc", "row"], "left_semi").select(*docs.columns)
+    first = simhash_dedup.near_duplicate_groups(docs).where("first").select("doc", "row")
+    kept = with_row_keys(packed(docs)).join(first, ["doc", "row"], "left_semi")
+    return unpacked(kept.dropDuplicates(["doc", "row"]), docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without the long strings that occur elsewhere too; documents of which nothing is left go."""
     ship_package(spark)
-    cut = suffix_dedup.remove_repeated_bytes(docs, whole_characters=True)
-    text = F.col("kept").cast("string")
-    left = cut.withColumns({"text": text, "n_chars": F.length(text).cast("long")})
-    return left.where(F.col("text").rlike(r"\S")).select(*docs.columns)
+    cut = suffix_dedup.remove_repeated_bytes(packed(docs), whole_characters=True)
+    left = cut.withColumn("text", F.col("kept").cast("string")).where(F.col("text").rlike(r"\S"))
+    if "n_chars" in docs.columns:
+        left = left.withColumn("given", F.col("given").withField("n_chars", F.length("text").cast("long")))
+    return unpacked(left, docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Only documents that hold no benchmark item."""
     ship_package(spark)
-    found = decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(*docs.columns)
+    found = decontamination.find_leaks(packed(docs), read_table(spark, tables_dir, "benchmark"))
+    return unpacked(found.where(F.size("leaks") == 0), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
