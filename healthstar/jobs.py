@@ -7,6 +7,8 @@ folder below ``spark.checkpoint.dir`` and never into the tables folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from healthstar.session import new_work_dir, written
 from healthstar.sources import api, jdbc, landing, tables
 from healthstar.streaming import landed_stream
 
+log = logging.getLogger(__name__)
+
 KEY = ["landing_key", "line_no"]
 
 
@@ -489,7 +493,8 @@ def rebuild_star_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_landed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed rows read as a stream and loaded batch by batch into the star, with a checkpoint."""
     store = _store_from_tables(spark, tables_dir, "streamed-star")
-    stream = landed_stream.landed_stream(spark, tables_dir, file_glob="landed_rows.parquet")
+    # A pattern in place of the plain path, as a stream then reads a single file as well as a folder of them.
+    stream = landed_stream.landed_stream(spark, tables.table_path(tables_dir, "landed_row[s]"))
     landed_stream.drain(stream, store, f"{store.root}/_stream_checkpoint")
     return _denormalized(store)
 
@@ -518,9 +523,15 @@ def jdbc_star_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_api_run(spark: SparkSession, tables_dir: str, target_records: int = 10500) -> DataFrame:
-    """Every fetch run with records landed as a timestamped CSV batch; the landed lines."""
+    """Every fetch run with records landed as a timestamped CSV batch; the landed lines.
+
+    What became of each run is kept as a table, and runs that landed nothing are logged.
+    """
     root = new_work_dir(spark, "landing")
     runs = ingestion.land_runs(spark, tables.api_pages(spark, tables_dir), root, target_records)
+    runs = written(spark, runs, "landing-report")
+    if missed := runs.where(~F.col("landed")).count():
+        log.warning("%s of %s fetch runs landed nothing", missed, runs.count())
     return ingestion.landed_lines(spark, root, runs)
 
 

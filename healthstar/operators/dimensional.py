@@ -15,6 +15,7 @@ from healthstar.operators.cleaning import CLEAN_DATASET_SQL
 from healthstar.sources.landing import LATEST_KEY_SQL
 from healthstar.operators.positions import hash_block, number_rows, running_total_before
 from healthstar.schema import DENORMALIZED_COLUMNS
+from healthstar.session import written
 
 BATCH = ["landing_key"]
 
@@ -149,8 +150,10 @@ def cascade_delete(dim: DataFrame, facts: DataFrame, removed: DataFrame, key: st
     removed key: key, found, facts_deleted. Facts go only with a found parent.
     """
     keys = removed.select(key).distinct()
-    found = keys.join(dim.select(key).distinct(), key, "left_semi").withColumn("found", F.lit(True))
-    fact_counts = facts.join(found.select(key), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("facts_deleted"))
+    found = keys.join(dim.select(key), key, "left_semi").withColumn("found", F.lit(True))
+    # Read back from a table, the keys are joined by a plain shuffle, in which Spark can split a busy key.
+    found = written(removed.sparkSession, found, "removed-keys")
+    fact_counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("facts_deleted")).join(found.select(key), key, "left_semi")
     report = (
         keys.join(found, key, "left")
         .join(fact_counts, key, "left")

@@ -64,18 +64,26 @@ def check_unique_keys(dim_restaurant: DataFrame, dim_location: DataFrame, facts:
     return _union(frames)
 
 
+def _keys_without_parent(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Rows (key, facts) of the non-null keys that the dimension lacks.
+
+    Facts are counted per key before anything is compared, so a busy key is one row.
+    """
+    used = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("facts"))
+    return used.join(dim.select(key), key, "left_anti")
+
+
 def orphan_facts(facts: DataFrame, dim_restaurant: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Facts whose non-null restaurant_id or location_id has no parent.
 
     Columns: inspection_id, restaurant_id, location_id, missing ('restaurant', 'location'
-    or 'both'). Two left joins against the distinct parent keys, marked present.
+    or 'both'). Facts are joined to the short lists of keys without a parent only.
     """
-    r = dim_restaurant.select("restaurant_id").distinct().withColumn("_r", F.lit(True))
-    loc = dim_location.select("location_id").distinct().withColumn("_l", F.lit(True))
+    r = _keys_without_parent(facts, dim_restaurant, "restaurant_id").select("restaurant_id", F.lit(True).alias("_r"))
+    loc = _keys_without_parent(facts, dim_location, "location_id").select("location_id", F.lit(True).alias("_l"))
     f = facts.select("inspection_id", "restaurant_id", "location_id")
     j = f.join(r, "restaurant_id", "left").join(loc, "location_id", "left")
-    no_r = F.col("restaurant_id").isNotNull() & F.col("_r").isNull()
-    no_l = F.col("location_id").isNotNull() & F.col("_l").isNull()
+    no_r, no_l = F.col("_r").isNotNull(), F.col("_l").isNotNull()
     missing = F.when(no_r & no_l, "both").when(no_r, "restaurant").when(no_l, "location")
     return j.select("inspection_id", "restaurant_id", "location_id", missing.alias("missing")).where(F.col("missing").isNotNull())
 
@@ -127,9 +135,8 @@ def _key_stats(df: DataFrame, key: str, **flags) -> DataFrame:
 def star_integrity_report(dim_restaurant: DataFrame, dim_location: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per declared constraint: constraint_name, violations, passed.
 
-    Each table is read once into one keyed aggregate. The fact table is first left-joined to
-    the distinct keys of both dimensions, which are small, so parent checks ride along in the
-    same pass; only the (borough, zipcode) check groups the small location table a second way.
+    Each table is read into one keyed aggregate. Parent checks compare facts counted per key
+    with the dimension's keys, so no single fact is shuffled by a busy restaurant's id.
     """
     limits = {t: [(c, n) for tt, c, n in LENGTH_LIMITS if tt == t] for t, _, _ in LENGTH_LIMITS}
     r = _key_stats(
@@ -142,17 +149,19 @@ def star_integrity_report(dim_restaurant: DataFrame, dim_location: DataFrame, fa
         location_borough_not_null=F.col("borough").isNull(),
         _len=_any_over(limits["dim_location"]),
     )
-    r_keys = dim_restaurant.select("restaurant_id").distinct().withColumn("_r", F.lit(True))
-    l_keys = dim_location.select("location_id").distinct().withColumn("_l", F.lit(True))
-    flagged = facts.join(r_keys, "restaurant_id", "left").join(l_keys, "location_id", "left")
     f = _key_stats(
-        flagged, "inspection_id",
+        facts, "inspection_id",
         fact_not_null=F.col("restaurant_id").isNull() | F.col("location_id").isNull() | F.col("inspection_date").isNull(),
-        fact_restaurant_fk=F.col("restaurant_id").isNotNull() & F.col("_r").isNull(),
-        fact_location_fk=F.col("location_id").isNotNull() & F.col("_l").isNull(),
         score_nonnegative=F.col("score") < 0,
         _len=_any_over(limits["fact_inspection"]),
     )
+    fks = [
+        _keys_without_parent(facts, dim, key).agg(F.coalesce(F.sum("facts"), F.lit(0)).cast("long").alias(name))
+        for dim, key, name in [
+            (dim_restaurant, "restaurant_id", "fact_restaurant_fk"),
+            (dim_location, "location_id", "fact_location_fk"),
+        ]
+    ]
     location_unique = repeated_keys(dim_location, ["borough", "zipcode"], True).agg(
         F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).cast("long").alias("location_unique")
     )
@@ -166,9 +175,10 @@ def star_integrity_report(dim_restaurant: DataFrame, dim_location: DataFrame, fa
         named(r, {"pk": "restaurant_pk", "restaurant_name_not_null": "restaurant_name_not_null", "_len": "length_limits"}),
         named(loc, {"pk": "location_pk", "location_borough_not_null": "location_borough_not_null", "_len": "length_limits"}),
         named(f, {
-            "pk": "inspection_pk", "fact_not_null": "fact_not_null", "fact_restaurant_fk": "fact_restaurant_fk",
-            "fact_location_fk": "fact_location_fk", "score_nonnegative": "score_nonnegative", "_len": "length_limits",
+            "pk": "inspection_pk", "fact_not_null": "fact_not_null",
+            "score_nonnegative": "score_nonnegative", "_len": "length_limits",
         }),
+        *(named(fk, {fk.columns[0]: fk.columns[0]}) for fk in fks),
         named(location_unique, {"location_unique": "location_unique"}),
     ]
     totals = _union(parts).groupBy("constraint_name").agg(F.sum("violations").cast("long").alias("violations"))

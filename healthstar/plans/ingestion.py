@@ -9,11 +9,12 @@ records lands nothing. An existing landing key is never overwritten.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from healthstar.functions import landing_key_for
 from healthstar.operators.noise import DEFAULT_SEED, corrupt_dataset
+from healthstar.operators.positions import number_rows
 from healthstar.schema import RAW_COLUMNS
 from healthstar.sources import api
 from healthstar.sources.landing import landed_keys, read_csv_batches, write_csv_batches
@@ -24,8 +25,21 @@ class NothingLanded(Exception):
 
 
 def run_landing_times(pages: DataFrame) -> DataFrame:
-    """Default landing time of each run: its last request, to the second."""
-    return pages.groupBy("run_id").agg(F.date_trunc("second", F.max("requested_at")).alias("landing_time"))
+    """Default landing time of each run: its last request, to the second.
+
+    Of runs that end in the same second, the one with the smallest id keeps it and the others
+    take the next free seconds, so no two runs share a landing key.
+    """
+    runs = pages.groupBy("run_id").agg(F.unix_seconds(F.max("requested_at")).alias("_second"))
+    runs = runs.withColumn("_day", F.floor(F.col("_second") / 86400))
+    numbered = number_rows(runs, ["_second", "run_id"], F.col("_day"), out="_position")
+    # A run's time is its position plus the greatest lead of a second over its position so far.
+    led = numbered.withColumn("_lead", F.col("_second") - F.col("_position"))
+    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = led.groupBy("_day").agg(F.max("_lead").alias("_most")).select("_day", F.max("_most").over(earlier_days).alias("_before"))
+    in_day = Window.partitionBy("_day").orderBy("_second", "run_id").rowsBetween(Window.unboundedPreceding, 0)
+    lead = F.greatest("_before", F.max("_lead").over(in_day))
+    return led.join(days, "_day").select("run_id", F.timestamp_seconds(lead + F.col("_position")).alias("landing_time"))
 
 
 def _existing_keys(spark: SparkSession, landing_root: str) -> DataFrame | None:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from healthstar import functions as fx
 from healthstar.operators import cleaning, dimensional
 from healthstar.plans.star_store import LOADED, REJECTED, StarStore
-from healthstar.schema import DIM_LOCATION_SCHEMA, FACT_COLUMNS, RAW_COLUMNS
+from healthstar.schema import DIM_LOCATION_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, RAW_COLUMNS
 from healthstar.sources.landing import overwrite_staging
 
 log = logging.getLogger(__name__)
@@ -84,7 +84,7 @@ def load_batches(store: StarStore, landed: DataFrame, strict: bool = False, late
     ).first()
     if strict and counts.rejected:
         why = metrics.where(~F.col("ready")).select("landing_key", _reason().alias("r")).limit(5).collect()
-        raise BatchRejected("; ".join(f"{r.landing_key}: {r.r}" for r in why))
+        raise BatchRejected(f"{counts.rejected} rejected, such as " * (counts.rejected > 5) + "; ".join(f"{r.landing_key}: {r.r}" for r in why))
 
     dim_version = state.dim_version
     max_inspection_id = state.max_inspection_id
@@ -107,6 +107,9 @@ def load_batches(store: StarStore, landed: DataFrame, strict: bool = False, late
         written = spark.read.parquet(store.path("fact_inspection", version))
         max_inspection_id = written.agg(F.coalesce(F.max("inspection_id"), F.lit(state.max_inspection_id))).first()[0]
         dim_version = version
+    else:
+        # Committing this version must not show facts that a load stopped before its commit left under it.
+        store.write_version(version, None, facts=spark.createDataFrame([], FACT_SCHEMA))
 
     now = dt.datetime.now(dt.timezone.utc)
     ledger = metrics.select(

@@ -60,8 +60,10 @@ def landed_batch_inventory(landed: DataFrame) -> DataFrame:
     they name are shuffled for that comparison.
     """
     cols = ["line_no", *RAW_COLUMNS]
-    h1 = F.xxhash64(F.lit("a"), *cols).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit("b"), *cols).cast("decimal(38,0)")
+    # A hash passes over nulls, so flags tell which columns are null.
+    flagged = [*cols, *(F.isnull(c) for c in cols)]
+    h1 = F.xxhash64(F.lit("a"), *flagged).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit("b"), *flagged).cast("decimal(38,0)")
     per_key = landed.groupBy("landing_key").agg(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("lines"),
@@ -197,6 +199,7 @@ def write_facts_by_year(facts: DataFrame, path: str, mode: str = "overwrite") ->
         .repartitionByRange("inspection_year", "inspection_date", "restaurant_id")
         .sortWithinPartitions("inspection_year", "inspection_date", "restaurant_id")
         .write.mode(mode)
+        .option("partitionOverwriteMode", "static")  # years that the facts no longer hold go as well
         .partitionBy("inspection_year")
         .parquet(path)
     )

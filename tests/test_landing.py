@@ -52,6 +52,16 @@ def test_replayed_batch_names_its_original(spark):
     }
 
 
+def test_a_value_in_another_column_is_no_replay(spark):
+    ts = dt.datetime(2025, 3, 1)
+    start = ("1", "a", "b", "1", "c", "2024-01-01")
+    keys = [f"raw/raw_restaurant_data_2025010{i}_000000.csv" for i in (1, 2, 3)]
+    values = [("7", None), (None, "7"), (None, "7")]
+    rows = [(k, 1, ts, *start, *v, "v", "Critical") for k, v in zip(keys, values, strict=True)]
+    inv = {r.landing_key: r.replay_of for r in landing.landed_batch_inventory(spark.createDataFrame(rows, LANDED_SCHEMA)).collect()}
+    assert inv == {keys[0]: None, keys[1]: None, keys[2]: keys[1]}
+
+
 def _late_brute_force(batches, max_delay):
     out = []
     for k, (kt, la) in batches.items():
@@ -148,6 +158,8 @@ def test_fact_layout(spark, sf001, tmp_path):
     direct = facts.groupBy(F.year("inspection_date").alias("y")).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("restaurant_id").alias("r")).collect()
     assert {r.y: (r.n, r.r) for r in direct} == {y: (s.rows, s.distinct_restaurants) for y, s in summary.items()}
     assert 1900 in summary
+    landing.write_facts_by_year(facts.where(F.year("inspection_date") == 2024), path)
+    assert [r[0] for r in spark.read.parquet(path).select("inspection_year").distinct().collect()] == [2024]
 
 
 SQL_CASES = [

@@ -242,3 +242,27 @@ def test_stream_of_many_files_equals_pending(spark, sf001):
     assert _final(streamed) == _final(pending)
     ids = [r.inspection_id for r in streamed.facts().collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_facts_of_a_stopped_load_stay_invisible(spark, sf001):
+    ready = {r.landing_key: r.ready for r in jobs.batch_load_readiness(spark, sf001).collect()}
+    good, bad = next(k for k, r in ready.items() if r), next(k for k, r in ready.items() if not r)
+    landed = tables.landed_rows(spark, sf001)
+    store = _store(spark, sf001)
+    before = _final(store)
+    # A load of the good batch that wrote its facts and stopped before committing them.
+    store.write_version(store.state().version + 1, None, facts=store.facts())
+    loading.load_pending_batches(store, landed.where(F.col("landing_key") == bad))
+    assert _final(store) == before
+    result = loading.load_pending_batches(store, landed.where(F.col("landing_key") == good))
+    assert _final(store)[2].total() == before[2].total() + result.facts
+
+
+def test_stream_reads_a_table_of_several_files(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    tables.landed_rows(spark, sf001).repartition(5).write.parquet(f"{folder}/landed_rows.parquet")
+    for name in ("dim_restaurant", "dim_location", "fact_inspection"):
+        tables.read_table(spark, sf001, name).write.parquet(f"{folder}/{name}.parquet")
+    streamed, pending = jobs.stream_landed_batches(spark, folder), jobs.load_pending_batches(spark, sf001)
+    assert streamed.count() == pending.count() > tables.fact_inspection(spark, sf001).count()
+    assert jobs.stream_landed_batches(spark, sf001).count() == pending.count()

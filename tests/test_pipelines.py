@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -40,6 +41,36 @@ def test_ingest_api_run_equals_mapped_records(spark, sf0001):
     assert all(k.startswith("raw/raw_restaurant_data_") and k.endswith(".csv") for k in keys)
 
 
+def test_runs_ending_in_one_second_all_land(spark):
+    at = dt.datetime(2025, 3, 1, 23, 59, 58, 500_000)
+    ends = {5: at, 3: at, 4: at + dt.timedelta(seconds=1), 9: at + dt.timedelta(seconds=2), 1: at + dt.timedelta(hours=5)}
+    body = '[{"camis": "10000001", "dba": "Made Up"}]'
+    rows = [(i, run, 0, 1000, end, 200, body) for i, (run, end) in enumerate(ends.items())]
+    pages = spark.createDataFrame(
+        rows, "request_id long, run_id long, page_offset long, page_limit int, requested_at timestamp, http_status int, body string"
+    )
+    runs = ingestion.land_runs(spark, pages, os.path.join(tempfile.mkdtemp(dir="/tmp"), "l")).collect()
+    assert all(r.landed for r in runs)
+    assert {r.run_id: r.landing_key[-19:-4] for r in runs} == {
+        3: "20250301_235958",
+        5: "20250301_235959",
+        4: "20250302_000000",
+        9: "20250302_000001",
+        1: "20250302_045958",
+    }
+
+
+def test_corrupted_runs_land_with_their_copies(spark, sf0001):
+    pages = tables.api_pages(spark, sf0001)
+    root = os.path.join(tempfile.mkdtemp(dir="/tmp"), "landing")
+    runs = ingestion.land_runs(spark, pages, root, corrupt=True)
+    landed = ingestion.landed_lines(spark, root, runs).groupBy("run_id").count().collect()
+    clean = {r.run_id: r["count"] for r in api.map_api_fields(pages).groupBy("run_id").count().collect()}
+    assert {r.run_id for r in landed} == set(clean)
+    assert all(r["count"] >= clean[r.run_id] for r in landed)
+    assert sum(r["count"] for r in landed) > sum(clean.values())
+
+
 def test_run_without_records_lands_nothing(spark, sf0001):
     pages = tables.api_pages(spark, sf0001)
     empty_runs = [r.run_id for r in ingestion.land_runs(spark, pages, os.path.join(tempfile.mkdtemp(dir="/tmp"), "l")).collect() if not r.landed]
