@@ -255,7 +255,7 @@ def test_facts_of_a_stopped_load_stay_invisible(spark, sf001):
     loading.load_pending_batches(store, landed.where(F.col("landing_key") == bad))
     assert _final(store) == before
     result = loading.load_pending_batches(store, landed.where(F.col("landing_key") == good))
-    assert _final(store)[2].total() == before[2].total() + result.facts
+    assert _final(store)[2].total() == before[2].total() + result.facts_loaded
 
 
 def test_stream_reads_a_table_of_several_files(spark, sf001):
