@@ -15,8 +15,6 @@ from healthstar.functions.draws import hash_order, uniform
 from healthstar.functions.numeric import (
     clamp_min,
     coerce_int,
-    exact_mean,
-    mean_half_up,
     round_half_up_ratio,
     strip_whitespace,
 )
@@ -33,13 +31,11 @@ __all__ = [
     "MONTH_FIRST_FORMATS",
     "clamp_min",
     "coerce_int",
-    "exact_mean",
     "hash_order",
     "is_ambiguous_slash_date",
     "is_slash_date",
     "key_time",
     "landing_key_for",
-    "mean_half_up",
     "month_label",
     "normalize_zipcode",
     "null_na_tokens",

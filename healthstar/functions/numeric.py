@@ -59,13 +59,3 @@ def round_half_up_ratio(numerator: Column, denominator: Column, places: int = 2)
     y = F.lit(2) * n
     q = (x - F.pmod(x, y)) / y
     return F.when(n > 0, F.signum(s) * q / F.lit(float(k)))
-
-
-def mean_half_up(values: Column, places: int = 2) -> Column:
-    """Aggregate: exact mean of the non-null values, rounded half away from zero."""
-    return round_half_up_ratio(F.sum(values), F.count(values), places)
-
-
-def exact_mean(values: Column) -> Column:
-    """Aggregate: mean of non-null integer values as sum / count (for ordering and ranking)."""
-    return F.sum(values).cast("double") / F.count(values)

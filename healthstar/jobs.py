@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from healthstar import functions as fx
 from healthstar.operators import cleaning, dimensional, noise, quality
-from healthstar.plans import ingestion, loading, publishing, reports
+from healthstar.plans import audits, ingestion, loading, publishing, refreshing, reports
 from healthstar.plans.star_store import StarStore
 from healthstar.schema import FACT_COLUMNS
 from healthstar.session import new_work_dir, written
 from healthstar.sources import api, jdbc, landing, tables
-from healthstar.streaming import landed_stream
+from healthstar.streaming import landed_stream, repeat_violations
 
 log = logging.getLogger(__name__)
 
@@ -317,6 +317,29 @@ def grade_distribution_by_borough(spark: SparkSession, tables_dir: str) -> DataF
     return reports.grade_distribution_by_borough(f, loc)
 
 
+# ---------------------------------------------------------------- audits
+
+
+def restaurant_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name and category each restaurant has carried, with the batch that set it."""
+    return audits.restaurant_history(tables.landed_rows(spark, tables_dir), tables.dim_restaurant(spark, tables_dir))
+
+
+def grade_score_consistency(spark: SparkSession, tables_dir: str, highest_a: int = 13, highest_b: int = 27) -> DataFrame:
+    """Inspections whose letter grade disagrees with their score."""
+    return audits.grade_score_consistency(tables.fact_inspection(spark, tables_dir), highest_a, highest_b)
+
+
+def restaurant_visit_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every restaurant's visits with their violations and the change of score between them."""
+    return audits.restaurant_visit_trend(tables.fact_inspection(spark, tables_dir))
+
+
+def cleaning_recovery_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column, how many fetched values cleaning does not bring back after known damage."""
+    return audits.cleaning_recovery_check(api.map_api_fields(tables.api_pages(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------- landing zone: inventory and files
 
 
@@ -444,7 +467,8 @@ def _store_from_tables(spark: SparkSession, tables_dir: str, purpose: str, empty
     root = new_work_dir(spark, purpose)
     if empty:
         return StarStore.create(spark, root)
-    return StarStore.create(spark, root, *tables.star_tables(spark, tables_dir))
+    r, loc, _ = tables.star_tables(spark, tables_dir)
+    return StarStore.create(spark, root, r, loc, adopted_facts=tables.table_path(tables_dir, "fact_inspection"))
 
 
 def _denormalized(store: StarStore) -> DataFrame:
@@ -483,6 +507,13 @@ def load_pending_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _denormalized(store)
 
 
+def load_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the sound lines of every landed batch; the lines set aside, one row per fault."""
+    store = _store_from_tables(spark, tables_dir, "star")
+    loading.load_pending_batches(store, tables.landed_rows(spark, tables_dir), set_faulty_aside=True)
+    return store.faulty_lines()
+
+
 def rebuild_star_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The star rebuilt from the raw landing zone, starting from empty tables."""
     store = _store_from_tables(spark, tables_dir, "rebuilt-star", empty=True)
@@ -499,6 +530,14 @@ def stream_landed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _denormalized(store)
 
 
+def stream_repeat_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restaurants cited for one critical violation on several dates, followed as batches land."""
+    folder = new_work_dir(spark, "repeat-violations")
+    stream = landed_stream.landed_stream(spark, tables.table_path(tables_dir, "landed_row[s]"))
+    repeat_violations.watch(stream, folder)
+    return repeat_violations.repeat_violations(spark, folder)
+
+
 def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six reports written as tables; rows written per report."""
     r, loc, f = tables.star_tables(spark, tables_dir)
@@ -559,6 +598,13 @@ def ingest_then_load(spark: SparkSession, tables_dir: str, run_id: int | None =
     lines = ingestion.landed_lines(spark, f"{root}/landing", runs).join(times, "run_id").select(
         "landing_key", "line_no", F.col("landing_time").alias("landed_at"), *cleaning.RAW_COLUMNS
     )
-    store = StarStore.create(spark, f"{root}/star", *tables.star_tables(spark, tables_dir))
+    store = _store_from_tables(spark, tables_dir, "ingested-star")
     loading.load_landed_batch(store, lines, landed_run.landing_key)
     return _denormalized(store)
+
+
+def refresh_star_from_api(spark: SparkSession, tables_dir: str, target_records: int = 10500) -> DataFrame:
+    """Every fetch run landed and loaded in turn into one star; what each run did to it."""
+    store = _store_from_tables(spark, tables_dir, "refreshed-star")
+    pages = tables.api_pages(spark, tables_dir)
+    return refreshing.refresh_star(pages, new_work_dir(spark, "landing"), store, target_records)

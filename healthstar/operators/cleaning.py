@@ -10,7 +10,7 @@ the values rewritten, so lines differing only in case or date format both surviv
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from healthstar.functions import (
@@ -119,11 +119,6 @@ def cleaned_line_groups(df: DataFrame, batch_cols: list[str] = BATCH, order_col:
     return clean_values(g, [*batch_cols, order_col, "copies"], **options)
 
 
-def clean_all_lines(df: DataFrame, batch_cols: list[str] = BATCH, order_col: str = ORDER, **options) -> DataFrame:
-    """De-duplicate, then clean every remaining line, keeping lines with unparseable dates."""
-    return cleaned_line_groups(df, batch_cols, order_col, **options).drop("copies")
-
-
 def kept_lines(groups: DataFrame) -> DataFrame:
     """The lines of ``cleaned_line_groups`` that cleaning keeps (a parsed date), without ``copies``.
 
@@ -162,6 +157,23 @@ def over_limit(limits: dict[str, int] = CLEAN_LINE_LIMITS):
     return out
 
 
+def faulty() -> Column:
+    """True for clean lines that the star cannot hold."""
+    return F.col("restaurant_id").isNull() | over_limit()
+
+
+def line_faults(clean: DataFrame, limits: dict[str, int] = CLEAN_LINE_LIMITS) -> DataFrame:
+    """One row per fault of a clean line: landing_key, line_no, column_name, fault (missing or too long), value."""
+
+    def fault(column: str, kind: str) -> Column:
+        return F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("fault"), F.col(column).alias("value"))
+
+    missing = F.when(F.col("restaurant_id").isNull(), fault("restaurant_id", "missing"))
+    too_long = [F.when(rtrim_length(c) > n, fault(c, "too long")) for c, n in limits.items()]
+    found = F.array_compact(F.array(missing, *too_long))
+    return clean.where(faulty()).select("landing_key", "line_no", F.inline(found))
+
+
 def metrics_of_groups(groups: DataFrame, batch_cols: list[str] = BATCH) -> DataFrame:
     """Per batch metrics from ``cleaned_line_groups``: one aggregate per batch.
 

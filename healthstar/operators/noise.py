@@ -43,6 +43,13 @@ def inject_blanks(df: DataFrame, rates: dict[str, float] = BLANK_RATES, seed: in
     )
 
 
+def rewritable_date(column: str):
+    """The date in a text's first 10 characters if they are a valid yyyy-MM-dd date, else null."""
+    head = F.substring(F.col(column), 1, 10)
+    parts = [F.regexp_extract(head, _ISO_PREFIX, i) for i in (1, 2, 3)]
+    return F.when(head.rlike(_ISO_PREFIX), valid_date(*parts))
+
+
 def inject_date_formats(
     df: DataFrame,
     column: str = "inspection_date",
@@ -54,9 +61,7 @@ def inject_date_formats(
 
     Other values, null included, pass through whole.
     """
-    head = F.substring(F.col(column), 1, 10)
-    parts = [F.regexp_extract(head, _ISO_PREFIX, i) for i in (1, 2, 3)]
-    d = F.when(head.rlike(_ISO_PREFIX), valid_date(*parts))
+    d = rewritable_date(column)
     u = uniform(seed, "date-format", *key)
     out, edge = None, 0.0
     for i, (fmt, w) in enumerate(weights):

@@ -46,7 +46,9 @@ def _reason() -> F.Column:
     return F.when(~F.col("ready"), F.concat_ws("; ", *parts))
 
 
-def load_batches(store: StarStore, landed: DataFrame, strict: bool = False, latest_ready_only: bool = False) -> LoadResult:
+def load_batches(
+    store: StarStore, landed: DataFrame, strict: bool = False, latest_ready_only: bool = False, set_faulty_aside: bool = False
+) -> LoadResult:
     """Load every batch of ``landed`` (landing_key, line_no, landed_at, ten text columns).
 
     Batches are applied in order of landed_at, then landing_key. A batch with a kept line
@@ -55,7 +57,9 @@ def load_batches(store: StarStore, landed: DataFrame, strict: bool = False, late
     All writes of accepted batches happen after validation; the ledger write commits them.
     With ``latest_ready_only`` only the batch with the latest key time among those that pass
     validation is loaded (and recorded); the others are validated in the same pass and left
-    alone.
+    alone. With ``set_faulty_aside`` a line lacking restaurant_id or with a text over its limit
+    does not reject its batch: the batch is loaded as if that line had not been in it. Either way
+    such lines are kept with their faults in the store's ``faulty_lines``.
     """
     spark = store.spark
     state = store._require()
@@ -67,7 +71,14 @@ def load_batches(store: StarStore, landed: DataFrame, strict: bool = False, late
     cleaning.cleaned_line_groups(landed).write.mode("overwrite").parquet(f"{work}/groups")
     groups = spark.read.parquet(f"{work}/groups")
     arrival = landed.groupBy("landing_key").agg(F.min("landed_at").alias("landed_at"))
+    clean = cleaning.kept_lines(groups)
     metrics = cleaning.metrics_of_groups(groups).join(arrival, "landing_key")
+    if set_faulty_aside:
+        aside = clean.where(cleaning.faulty()).groupBy("landing_key").agg(F.count(F.lit(1)).alias("_aside"))
+        sound = F.col("rows_kept") - F.coalesce("_aside", F.lit(0))
+        metrics = metrics.join(aside, "landing_key", "left").withColumn("rows_kept", sound).drop("_aside")
+        metrics = metrics.withColumns({"null_ids": F.lit(0), "too_long": F.lit(0), "ready": F.col("rows_kept") > 0})
+        clean = clean.where(~cleaning.faulty())
     metrics.write.mode("overwrite").parquet(f"{work}/metrics")
     metrics = spark.read.parquet(f"{work}/metrics")
     if latest_ready_only:
@@ -75,7 +86,6 @@ def load_batches(store: StarStore, landed: DataFrame, strict: bool = False, late
         if row.m is None:
             raise BatchRejected("no batch passes validation")
         metrics = metrics.where(F.col("landing_key") == F.lit(row.m.landing_key))
-    clean = cleaning.kept_lines(groups)
 
     counts = metrics.agg(
         F.count_if(F.col("ready")).alias("accepted"),
@@ -86,6 +96,9 @@ def load_batches(store: StarStore, landed: DataFrame, strict: bool = False, late
         why = metrics.where(~F.col("ready")).select("landing_key", _reason().alias("r")).limit(5).collect()
         raise BatchRejected(f"{counts.rejected} rejected, such as " * (counts.rejected > 5) + "; ".join(f"{r.landing_key}: {r.r}" for r in why))
 
+    faults = cleaning.line_faults(cleaning.kept_lines(groups)).join(metrics, "landing_key", "left_semi")
+    faults.write.mode("overwrite").parquet(store.path("faulty_lines", version))
+
     dim_version = state.dim_version
     max_inspection_id = state.max_inspection_id
     if counts.accepted:
@@ -124,6 +137,7 @@ def load_batches(store: StarStore, landed: DataFrame, strict: bool = False, late
         F.lit(dim_version).cast("long").alias("dim_version"),
         F.lit(max_inspection_id).cast("long").alias("max_inspection_id"),
         F.lit(now).alias("committed_at"),
+        F.lit(None).cast("string").alias("adopted_facts"),
     )
     store.write_version(version, ledger)
     log.info("version %s: %s batches loaded, %s rejected, %s facts", version, counts.accepted, counts.rejected, counts.facts)
@@ -158,7 +172,7 @@ def load_landed_batch(store: StarStore, landed: DataFrame, landing_key: str) ->
     return load_batches(store, staged, strict=True)
 
 
-def load_pending_batches(store: StarStore, landed: DataFrame) -> LoadResult | None:
+def load_pending_batches(store: StarStore, landed: DataFrame, set_faulty_aside: bool = False) -> LoadResult | None:
     """Load every batch of ``landed`` whose key the ledger has not recorded yet.
 
     Rejected batches are recorded and write nothing; they do not stop the others. After a
@@ -167,4 +181,4 @@ def load_pending_batches(store: StarStore, landed: DataFrame) -> LoadResult | No
     pending = landed.join(store.handled_keys(), "landing_key", "left_anti")
     if pending.isEmpty():
         return None
-    return load_batches(store, pending, strict=False)
+    return load_batches(store, pending, set_faulty_aside=set_faulty_aside)

@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 
 from healthstar.functions import key_time
 from healthstar.operators.cleaning import NULLED_LINES_SQL, null_tokens
-from healthstar.operators.positions import number_rows
+from healthstar.operators.positions import number_rows, running_total_before
 from healthstar.schema import FACT_COLUMNS, RAW_COLUMNS, RAW_TEXT_SCHEMA
+from healthstar.session import written
 
 # CSV dialect of landed batches: header line, doubled quotes, values kept byte for byte
 # (no trimming), quoted line breaks allowed, empty field = null, quoted empty = empty text.
@@ -90,36 +91,41 @@ def landed_batch_inventory(landed: DataFrame) -> DataFrame:
     )
 
 
-def _day(c):
-    return F.floor(F.unix_seconds(c) / 86400)
+# Key times as seconds from this many seconds before 1970 are positive and fit in so many bits.
+_EARLIEST_SECONDS = 1 << 36
+_SECOND_BITS = 39
+
+
+def _overtakers(batches: DataFrame) -> DataFrame:
+    """Per landing key, the other keys with a later key time that landed earlier.
+
+    Two key times differ first in one binary digit, where the later has a 1. So per digit, keys are
+    grouped by the digits above it, and each key with a 0 counts the keys with a 1 that landed
+    before it: running counts over a fixed number of rows per key, and no row per pair.
+    """
+    seconds = F.unix_seconds("key_time") + F.lit(_EARLIEST_SECONDS)
+    digits = batches.select(
+        "landing_key", "landed_at", seconds.alias("_s"), F.explode(F.sequence(F.lit(0), F.lit(_SECOND_BITS - 1))).alias("_digit")
+    )
+    above = F.expr("shiftright(_s, _digit + 1)")
+    marked = digits.select("landing_key", "landed_at", "_digit", above.alias("_above"), F.expr("shiftright(_s, _digit) & 1").alias("_one"))
+    day = F.floor(F.unix_seconds("landed_at") / 86400)
+    # Zeros come first among keys of one arrival time, as only earlier arrivals count.
+    counted = running_total_before(marked, ["landed_at", "_one"], day, ["_digit", "_above"], F.col("_one"), "_before")
+    return counted.where(F.col("_one") == 0).groupBy("landing_key").agg(F.sum("_before").alias("overtaken"))
 
 
 def late_landings(landed: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
     """Keys that landed more than ``max_delay_seconds`` after their key time.
 
     Columns: landing_key, key_time, landed_at, delay_seconds, overtaken (keys with a later
-    key time that landed earlier). Overtakers that landed after their own key time have a
-    key time between the late key's key time and arrival, so they are found by a band join
-    on day buckets; the rare keys that landed before their own key time are matched by a
-    conditional join. No all-pairs product is formed.
+    key time that landed earlier).
     """
-    b = batch_keys(landed).select("landing_key", "key_time", "landed_at")
+    b = written(landed.sparkSession, batch_keys(landed).select("landing_key", "key_time", "landed_at"), "batch-keys")
     delay_us = F.unix_micros("landed_at") - F.unix_micros("key_time")
     late = b.where(delay_us > F.lit(max_delay_seconds * 1_000_000))
-    probe = late.select(
-        F.col("landing_key").alias("_i"),
-        F.col("key_time").alias("_kt"),
-        F.col("landed_at").alias("_la"),
-        F.explode(F.sequence(_day(F.col("key_time")), _day(F.col("landed_at")))).alias("_day"),
-    )
-    normal = b.where(F.col("landed_at") >= F.col("key_time")).withColumn("_day", _day(F.col("key_time")))
-    hit = (F.col("key_time") > F.col("_kt")) & (F.col("landed_at") < F.col("_la"))
-    banded = normal.join(probe, "_day").where(hit).select("_i", "landing_key")
-    early = b.where(F.col("landed_at") < F.col("key_time"))
-    lates = late.select(F.col("landing_key").alias("_i"), F.col("key_time").alias("_kt"), F.col("landed_at").alias("_la"))
-    anomalous = early.join(lates, hit).select("_i", "landing_key")
-    counts = banded.unionByName(anomalous).groupBy("_i").agg(F.count(F.lit(1)).alias("overtaken"))
-    return late.join(counts, late["landing_key"] == counts["_i"], "left").select(
+    counts = _overtakers(b.where(F.col("key_time").isNotNull()))
+    return late.join(counts, "landing_key", "left").select(
         "landing_key",
         "key_time",
         "landed_at",
