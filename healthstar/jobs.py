@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from healthstar import functions as fx
 from healthstar.operators import cleaning, dimensional, noise, quality
 from healthstar.plans import audits, ingestion, loading, publishing, refreshing, reports
+from healthstar.plans.relational_loading import RelationalStar
 from healthstar.plans.star_store import StarStore
 from healthstar.schema import FACT_COLUMNS
 from healthstar.session import new_work_dir, written
@@ -558,6 +559,16 @@ def jdbc_star_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(out.collect(), out.schema)
 
 
+def jdbc_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed batch loaded into a star kept in an embedded database; all its facts after the last batch."""
+    url = jdbc.EMBEDDED_URL.format(name=new_work_dir(spark, "jdbc-star").rsplit("/", 1)[-1])
+    star = RelationalStar(spark, url, jdbc.EMBEDDED_DRIVER)
+    star.place(*tables.star_tables(spark, tables_dir))
+    star.load(tables.landed_rows(spark, tables_dir))
+    r, loc, f = star.tables()
+    return dimensional.denormalize(f, r, loc)
+
+
 # ---------------------------------------------------------------- ingestion
 
 

@@ -129,6 +129,11 @@ def max_id(df: DataFrame, id_col: str) -> Column:
     return df.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
 
 
+def one_id_per_member(dim: DataFrame, id_col: str, attrs: list[str]) -> DataFrame:
+    """The smallest id of each distinct ``attrs``, so that a lookup never multiplies lines."""
+    return dim.groupBy(*attrs).agg(F.min(id_col).alias(id_col))
+
+
 def attach_key(lines: DataFrame, dim: DataFrame, attrs: list[str], id_col: str) -> DataFrame:
     """Left join on ``attrs`` (null equals null) to add the dimension's ``id_col``."""
     d = dim.select(id_col, *[F.col(a).alias(f"_d_{a}") for a in attrs])

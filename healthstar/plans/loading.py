@@ -114,7 +114,8 @@ def load_batches(
         # new location ids are computed once and the facts carry exactly the stored ids.
         store.write_version(version, None, new_r, new_l)
         written_l = store.spark.read.schema(DIM_LOCATION_SCHEMA).parquet(store.path("dim_location", version))
-        with_loc = dimensional.attach_key(ok, written_l, ["borough", "zipcode"], "location_id")
+        pairs = ["borough", "zipcode"]
+        with_loc = dimensional.attach_key(ok, dimensional.one_id_per_member(written_l, "location_id", pairs), pairs, "location_id")
         facts = dimensional.assign_ids(with_loc, state.max_inspection_id, "inspection_id", F.col("landed_at")).select(*FACT_COLUMNS)
         store.write_version(version, None, facts=facts)
         written = spark.read.parquet(store.path("fact_inspection", version))
