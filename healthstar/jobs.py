@@ -480,8 +480,7 @@ def _denormalized(store: StarStore) -> DataFrame:
 def load_star_schema(spark: SparkSession, tables_dir: str, landing_key: str | None = None) -> DataFrame:
     """Validate one cleaned batch and load it; the new facts.
 
-    The default batch is the latest one the load accepts, found in the same cleaning pass
-    as the load itself; a named batch that fails validation stops the job with nothing
+    The default batch is the latest one the load accepts; a named batch that fails validation stops the job with nothing
     written.
     """
     store = _store_from_tables(spark, tables_dir, "star")
@@ -489,7 +488,7 @@ def load_star_schema(spark: SparkSession, tables_dir: str, landing_key: str | No
     if landing_key:
         result = loading.load_batches(store, landed.where(F.col("landing_key") == landing_key), strict=True)
     else:
-        result = loading.load_batches(store, landed, latest_ready_only=True)
+        result = loading.load_latest_batch(store, landed)
     return spark.read.parquet(store.path("fact_inspection", result.version)).select(*FACT_COLUMNS)
 
 

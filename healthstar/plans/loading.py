@@ -46,18 +46,14 @@ def _reason() -> F.Column:
     return F.when(~F.col("ready"), F.concat_ws("; ", *parts))
 
 
-def load_batches(
-    store: StarStore, landed: DataFrame, strict: bool = False, latest_ready_only: bool = False, set_faulty_aside: bool = False
-) -> LoadResult:
+def load_batches(store: StarStore, landed: DataFrame, strict: bool = False, set_faulty_aside: bool = False) -> LoadResult:
     """Load every batch of ``landed`` (landing_key, line_no, landed_at, ten text columns).
 
     Batches are applied in order of landed_at, then landing_key. A batch with a kept line
     lacking restaurant_id, a text over its length limit, or no kept lines is rejected and
     writes nothing; with ``strict`` any rejection raises ``BatchRejected`` before any write.
     All writes of accepted batches happen after validation; the ledger write commits them.
-    With ``latest_ready_only`` only the batch with the latest key time among those that pass
-    validation is loaded (and recorded); the others are validated in the same pass and left
-    alone. With ``set_faulty_aside`` a line lacking restaurant_id or with a text over its limit
+    With ``set_faulty_aside`` a line lacking restaurant_id or with a text over its limit
     does not reject its batch: the batch is loaded as if that line had not been in it. Either way
     such lines are kept with their faults in the store's ``faulty_lines``.
     """
@@ -81,11 +77,6 @@ def load_batches(
         clean = clean.where(~cleaning.faulty())
     metrics.write.mode("overwrite").parquet(f"{work}/metrics")
     metrics = spark.read.parquet(f"{work}/metrics")
-    if latest_ready_only:
-        row = metrics.where(F.col("ready")).agg(F.max(F.struct(fx.key_time("landing_key"), F.col("landing_key"))).alias("m")).first()
-        if row.m is None:
-            raise BatchRejected("no batch passes validation")
-        metrics = metrics.where(F.col("landing_key") == F.lit(row.m.landing_key))
 
     counts = metrics.agg(
         F.count_if(F.col("ready")).alias("accepted"),
@@ -173,6 +164,20 @@ def load_landed_batch(store: StarStore, landed: DataFrame, landing_key: str) ->
     return load_batches(store, staged, strict=True)
 
 
+def load_latest_batch(store: StarStore, landed: DataFrame) -> LoadResult:
+    """Load the batch with the latest key time among those that pass validation.
+
+    Batches are tried from the latest on, so older ones are not even cleaned. Those that fail are not recorded.
+    """
+    keys = landed.select("landing_key").distinct()
+    for row in keys.orderBy(fx.key_time("landing_key").desc(), F.desc("landing_key")).toLocalIterator():
+        try:
+            return load_batches(store, landed.where(F.col("landing_key") == F.lit(row.landing_key)), strict=True)
+        except BatchRejected as rejected:
+            log.info("passed over: %s", rejected)
+    raise BatchRejected("no batch passes validation")
+
+
 def load_pending_batches(store: StarStore, landed: DataFrame, set_faulty_aside: bool = False) -> LoadResult | None:
     """Load every batch of ``landed`` whose key the ledger has not recorded yet.
 
