@@ -2,13 +2,17 @@
 
 Texts and questions are reduced to templates: numbers, names and units become placeholders of
 their kind, other words are taken in lower case. Windows of template words are matched by hash
-against all questions. A match counts if its slots are consistent: wherever the question repeats
-a value, the text has to repeat the value that it uses instead.
+against all questions. As names are known by their capitals, windows that keep names as words in
+lower case are matched too, so a copy counts in any case.
+
+A match counts if its slots are consistent: wherever the question repeats a value, the text has
+to repeat the value that it uses instead. What a text uses may be the question's own values, those
+of its best copy of the question, or those it has most often, so that the same phrases with other
+values elsewhere in the text don't hide a copy.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -72,7 +76,11 @@ def _unit_hashes() -> np.ndarray:
 
 @dataclass
 class Templates:
-    """``names`` are the template words of some texts, ``values`` what their slots hold."""
+    """``names`` are the template words of some texts, ``values`` what their slots hold.
+
+    ``windows`` are hashes of template words from each ``start``; windows that hold a name follow
+    a second time, with their names as words.
+    """
 
     words: Words
     names: np.ndarray
@@ -91,15 +99,18 @@ def templates(block: Block) -> Templates:
     ended = np.append(0, np.cumsum(_ENDS_SENTENCE[block.data]))
     begins = np.ones(size, bool)
     begins[1:] = (w.owner[1:] != w.owner[:-1]) | (ended[w.start[1:]] > ended[w.end[:-1]])
-    names = values.copy()
-    names[capital & ~begins] = NAME
+    caseless = values.copy()
     follows = np.flatnonzero(after_number)
-    names[follows[np.isin(values[follows], _unit_hashes())]] = UNIT
-    names[number] = NUMBER
+    caseless[follows[np.isin(values[follows], _unit_hashes())]] = UNIT
+    caseless[number] = NUMBER
+    names = np.where(capital & ~begins & (caseless > UNIT), NAME, caseless)
     start = np.arange(max(0, size - WINDOW + 1))
     start = start[w.owner[start] == w.owner[start + WINDOW - 1]]
-    windows = RangeHashes(names).windows(WINDOW)
-    return Templates(w, names, values, start, windows[start] if len(start) else windows[:0])
+    if not len(start):
+        return Templates(w, names, values, start, values[:0])
+    windows, plain = (RangeHashes(x).windows(WINDOW)[start] for x in (names, caseless))
+    named = windows != plain
+    return Templates(w, names, values, np.append(start, start[named]), np.append(windows, plain[named]))
 
 
 @dataclass
@@ -129,26 +140,43 @@ class Questions:
             t.windows[order],
             item[order],
             place[order],
-            np.bincount(item, minlength=len(ids)),
+            np.maximum(np.diff(t.words.first) - WINDOW + 1, 0),
             np.split(t.names, cuts),
             np.split(t.values, cuts),
         )
 
 
+def _agreeing(group: np.ndarray, weight: np.ndarray, slot: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Windows whose slots all hold what most windows of their group, by weight, have for the same value."""
+    olds, news = (np.unique(x, return_inverse=True)[1].reshape(x.shape) for x in (old, new))
+    width = int(news.max()) + 1
+    vote = (group * (int(olds.max()) + 1) + olds) * width + news
+    kinds, number = np.unique(vote, return_inverse=True)
+    number = number.reshape(vote.shape)
+    votes = np.bincount(number[slot], np.broadcast_to(weight, vote.shape)[slot], len(kinds))
+    asked = kinds // width
+    order = np.lexsort((-votes, asked))
+    wins = np.zeros(len(kinds), bool)
+    wins[order[np.flatnonzero(np.diff(asked[order], prepend=-1))]] = True
+    return (~slot | wins[number]).all(axis=0)
+
+
 def _consistent(q: Questions, item: int, place: np.ndarray, at: np.ndarray, t: Templates) -> int:
     """How many of the item's windows the text holds, with each slot value always replaced by the same one."""
-    slots = []
-    for shift in range(WINDOW):
-        name, old, new = q.names[item][place + shift], q.values[item][place + shift], t.values[at + shift]
-        slots.append((name <= UNIT, old, new))
-    votes = Counter((o, n) for slot, old, new in slots for o, n in zip(old[slot].tolist(), new[slot].tolist(), strict=True))
-    chosen: dict[int, int] = {}
-    for (old, new), _ in votes.most_common():
-        chosen.setdefault(old, new)
-    good = np.ones(len(place), bool)
-    for slot, old, new in slots:
-        good &= ~slot | (np.array([chosen.get(o, 0) for o in old.tolist()], np.uint64) == new)
-    return len(np.unique(place[good]))
+    shift = np.arange(WINDOW)[:, None]
+    slots = q.names[item][place + shift] <= UNIT, q.values[item][place + shift], t.values[at + shift]
+    even = np.ones(len(place))
+    # Windows of one copy are as far from each other in the text as in the item.
+    copy = np.unique(at - place, return_inverse=True)[1]
+    # A window found both with and without its names counts once.
+    once = np.zeros(len(place), bool)
+    once[np.unique(np.column_stack([copy, place]), axis=0, return_index=True)[1]] = True
+    best = np.bincount(copy[once & _agreeing(copy, even, *slots)], minlength=1).argmax()
+    first = np.where(copy == best, WINDOW * len(place) + 1.0, 1.0)
+    slot, old, new = slots
+    unchanged = (~slot | (old == new)).all(axis=0)
+    readings = [unchanged, *(_agreeing(np.zeros_like(copy), weight, *slots) for weight in (even, first))]
+    return max(len(np.unique(place[good])) for good in readings)
 
 
 def leaks_in(block: Block, q: Questions) -> list[list[tuple]]:
