@@ -89,7 +89,7 @@ def _periodic(grams: np.ndarray, smallest: np.ndarray, start: np.ndarray, text_s
     """Runs that hold their smallest string twice, and so may hold equal suffixes themselves."""
     edge = np.zeros(GRAMS - 1, np.uint64)
     chosen = np.flatnonzero(sliding(np.maximum, np.concatenate([edge, smallest, edge]), GRAMS) == grams)
-    twice = (grams[chosen[1:]] == grams[chosen[:-1]]) & (np.diff(chosen) < GRAMS)
+    twice = (grams[chosen[1:]] == grams[chosen[:-1]]) & (np.diff(chosen) <= GRAMS)
     last = chosen[1:][twice]
     run = np.searchsorted(start, chosen[:-1][twice], "right") - 1
     return np.unique(np.searchsorted(start, np.maximum(last - GRAMS + 1, text_start[run]), "right") - 1)

@@ -76,6 +76,13 @@ def test_strings_found_anywhere_else_are_removed(spark):
     assert any(removed for _, _, removed, _, _ in expected)
 
 
+def test_lines_repeated_in_one_text_are_removed_whatever_their_length(spark):
+    sizes = range(suffix_dedup.GRAMS - 2, suffix_dedup.GRAMS + 3)
+    rows = [(n, " ".join(invented_words(n, 90))[:n] * 5) for n in sizes]
+    found = suffix_dedup.remove_repeated_bytes(frame(spark, rows)).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {n: 5 * n for n in sizes}
+
+
 def test_whole_characters_stay_readable(spark):
     found = suffix_dedup.remove_repeated_bytes(frame(spark, copied_texts()), whole_characters=True).collect()
     assert all(bytes(r.kept).decode() is not None for r in found)
