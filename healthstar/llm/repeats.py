@@ -7,7 +7,8 @@ their key and decides there:
 
 - a run whose whole content is repeated is a *hit*; nothing else has to be read for it;
 - where runs of one key differ in content, only some of their windows may be equal. One run of
-  each content is *asked* for, to be compared window by window in a second step.
+  each content is *asked* for, to be compared window by window in a second step. Where these are too many for one
+  task they are *busy* instead, to be dealt out anew by what each window holds.
 
 Before anything is shuffled, runs of equal content in the same block of texts are merged, so a
 passage that a large share of all texts hold arrives once per block and not once per text.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from healthstar.llm.text_blocks import Block, binary_rows, blocks
 
-HIT, ASKED = 1, 2
+HIT, ASKED, BUSY = 1, 2, 4
 
 RUN = np.dtype(
     [("key", "u8"), ("content", "u8"), ("doc", "i8"), ("row", "i8"), ("start", "i4"), ("count", "i4"), ("mark", "i4")]
@@ -65,6 +66,8 @@ def _judge(runs: np.ndarray, earlier: bool) -> tuple[np.ndarray, np.ndarray, np.
         hit = np.bincount(content)[content] > 1
         keeps = new
     runs["mark"] |= np.where(hit, HIT, 0).astype(np.int32)
+    # What does not stand for its content is a hit as a whole, so there is nothing left to ask.
+    runs["mark"][~keeps] = HIT
     return runs, keeps, np.bincount(key[new])[key] > 1
 
 
@@ -82,10 +85,27 @@ def _found(runs: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def match_runs(docs: DataFrame, runs_of: Callable[[Block], np.ndarray], earlier: bool, text: str = "text") -> DataFrame:
+def _divide(runs: np.ndarray, most: int, width: int) -> None:
+    """Turn asked runs into busy ones where those of one key are longer than ``most``; runs are in order of keys."""
+    asked = np.flatnonzero(runs["mark"] & ASKED)
+    key = np.cumsum(np.diff(runs["key"][asked], prepend=np.uint64(0)) != 0)
+    busy = asked[np.bincount(key, runs["count"][asked] + width - 1)[key] > most]
+    runs["mark"][busy] ^= ASKED | BUSY
+
+
+def match_runs(
+    docs: DataFrame,
+    runs_of: Callable[[Block], np.ndarray],
+    earlier: bool,
+    text: str = "text",
+    most: int | None = None,
+    width: int = 1,
+) -> DataFrame:
     """Runs that are hits or asked for, as rows (doc, row, spans); several rows may be of one document.
 
     ``runs_of`` describes a block of rows as an array of ``RUN``. Read ``spans`` with ``read_spans``.
+    With ``most``, runs are busy instead of asked for where those of one key are longer together,
+    as windows of ``width``.
     """
     n = partitions(docs)
 
@@ -122,6 +142,8 @@ def match_runs(docs: DataFrame, runs_of: Callable[[Block], np.ndarray], earlier:
             return
         runs, keeps, differ = _judge(np.concatenate(held), earlier)
         runs["mark"] |= np.where(keeps & differ, ASKED, 0).astype(np.int32)
+        if most is not None:
+            _divide(runs, most, width)
         yield _found(runs)
 
     sent = docs.mapInArrow(send, SENT)

@@ -8,8 +8,12 @@ across all texts first (see ``repeats``). Copies of a passage are settled there.
 Where runs of one key differ, for instance at the edges of a copied passage, their text is
 gathered by key and its suffixes are sorted: those at the places of a difference cover get
 ranks first; then one bucket of suffixes at a time is sorted by its first bytes, and ties are
-resolved by the ranks at the next places that two suffixes have in common in the cover. Memory
-is bounded by the bucket and the cover's ranks.
+resolved by the ranks at the next places that two suffixes have in common in the cover.
+
+A line that very many texts hold amid different text gives all their suffixes one key. The
+suffixes of such a key are not gathered but dealt out by a hash of their whole ``LENGTH`` bytes:
+equal ones still meet, and the others spread over all tasks. So what is gathered for one key is
+bounded by ``KEY_BYTES``.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 
 from healthstar.llm.repeats import (
     ASKED,
+    BUSY,
     FOUND,
     HIT,
     RUN,
@@ -48,6 +53,9 @@ _SHIFT = np.array([[next(s for s in range(PERIOD) if _IN_COVER[i + s] and _IN_CO
 BUCKET_SUFFIXES = 1 << 20
 GATHERED_BYTES = 2 << 20
 
+# The most text that is gathered for one key.
+KEY_BYTES = 4 << 20
+
 
 def sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """``pick`` (minimum or maximum) over all windows of ``width`` values, by doubling."""
@@ -95,6 +103,23 @@ def _periodic(grams: np.ndarray, smallest: np.ndarray, start: np.ndarray, text_s
     return np.unique(np.searchsorted(start, np.maximum(last - GRAMS + 1, text_start[run]), "right") - 1)
 
 
+def busy_suffixes(block: Block) -> np.ndarray:
+    """Every suffix of the busy runs as a run of its own, with its first ``LENGTH`` bytes as key and content."""
+    spans, owner = block_spans(block)
+    busy = spans[:, 2] & BUSY > 0
+    spans, owner = spans[busy].astype(np.int64), owner[busy]
+    if not len(spans):
+        return np.zeros(0, RUN)
+    count = spans[:, 1]
+    start = np.repeat(spans[:, 0] - np.cumsum(count) + count, count) + np.arange(count.sum())
+    who = np.repeat(owner, count)
+    runs = np.zeros(len(start), RUN)
+    runs["key"] = runs["content"] = block.byte_hashes().windows(LENGTH)[start + block.bounds[who]]
+    runs["doc"], runs["row"] = block.column("doc")[who], block.column("row")[who]
+    runs["start"], runs["count"] = start, 1
+    return runs
+
+
 def _ahead(data: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
     """The ``PERIOD`` bytes from each place as four numbers, most significant first."""
     padded = np.concatenate([data, np.zeros(4 * 8, np.uint8)])
@@ -228,7 +253,8 @@ def remove_repeated_bytes(
     given = docs.drop(*added, "doc", "row", "spans")
     names = given.columns
     keyed = with_row_keys(given, doc_id, text)
-    runs = written(spark, match_runs(keyed, suffix_runs, earlier=False, text=text), "shared-suffixes")
+    found = match_runs(keyed, suffix_runs, earlier=False, text=text, most=KEY_BYTES, width=LENGTH)
+    runs = written(spark, found, "shared-suffixes")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text):
@@ -278,6 +304,8 @@ def remove_repeated_bytes(
     asked = keyed.join(by_document(runs), ["doc", "row"])
     pieces = asked.mapInArrow(gather, "key long, doc long, row long, start int, bytes binary")
     sorted_pieces = pieces.repartition(partitions(docs), "key").sortWithinPartitions("key")
-    spans = by_document(runs.unionByName(sorted_pieces.mapInArrow(_compare, FOUND)))
+    compared = sorted_pieces.mapInArrow(_compare, FOUND)
+    spread = match_runs(asked, busy_suffixes, earlier=False, text=text)
+    spans = by_document(runs.unionByName(compared).unionByName(spread))
     schema = given.withColumns({c: F.lit(None).cast(t) for c, t in added.items()}).schema
     return keyed.join(spans, ["doc", "row"], "left").select(*names, "spans").mapInArrow(cut, schema)

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from text_rows import frame, invented_words, odd_rows
 
-from healthstar.llm import simhash_dedup, substring_dedup, suffix_dedup
+from healthstar.llm import repeats, simhash_dedup, substring_dedup, suffix_dedup
 from healthstar.llm.components import connected_components
 
 LAST = 2**63
@@ -83,6 +83,27 @@ def test_lines_repeated_in_one_text_are_removed_whatever_their_length(spark):
     assert {r.doc_id: r.n_removed for r in found} == {n: 5 * n for n in sizes}
 
 
+def test_texts_around_a_common_line_are_not_gathered_in_one_task(spark, monkeypatch):
+    line = " ".join(invented_words(8, 60))[:350]
+    rows = [(i, " ".join([*invented_words(i % 290, 80), line, *invented_words(1000 + i % 280, 80)])) for i in range(300)]
+    gathered = []
+    keyed = repeats.with_row_keys(frame(spark, rows).select("doc_id", "text"))
+    whole = repeats.match_runs(keyed, suffix_dedup.suffix_runs, earlier=False)
+    parted = repeats.match_runs(keyed, suffix_dedup.suffix_runs, earlier=False, most=20_000, width=400)
+    for found in (whole, parted):
+        spans = np.concatenate([repeats.read_spans([r.spans]) for r in found.collect()])
+        gathered.append(int(spans[spans[:, 2] & repeats.ASKED > 0, 1].sum()))
+    assert gathered[0] > 40_000 and gathered[1] < gathered[0] / 4
+
+    def removed() -> Counter:
+        return Counter((r.doc_id, r.n_removed, bytes(r.kept)) for r in suffix_dedup.remove_repeated_bytes(frame(spark, rows)).collect())
+
+    expected = removed()
+    monkeypatch.setattr(suffix_dedup, "KEY_BYTES", 20_000)
+    assert removed() == expected
+    assert any(n for _, n, _ in expected)
+
+
 def test_whole_characters_stay_readable(spark):
     found = suffix_dedup.remove_repeated_bytes(frame(spark, copied_texts()), whole_characters=True).collect()
     assert all(bytes(r.kept).decode() is not None for r in found)
