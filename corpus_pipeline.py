@@ -28,7 +28,8 @@ def unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Only documents that break no quality rule."""
-    return unpacked(quality_rules.judge(packed(docs)).where("kept"), docs.columns)
+    language = "given.lang" if "lang" in docs.columns else None
+    return unpacked(quality_rules.judge(packed(docs), language=language).where("kept"), docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

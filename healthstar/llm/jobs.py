@@ -72,7 +72,8 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its measures for the quality rules and whether it is kept."""
-    return quality_rules.judge(_texts(spark, tables_dir)).drop("text")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return quality_rules.judge(docs, language="lang").drop("text", "lang")
 
 
 SHARDS = 40

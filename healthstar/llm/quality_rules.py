@@ -19,17 +19,24 @@ STOP_WORDS = (
     "el los las y se del con una su por lo no es para"
 ).split()
 
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
+
+# What may stand around a word that is looked up among the stop words.
+PUNCTUATION = ".,;:!?¿¡…'\"`´()[]{}<>«»‹›“”„‘’‚*_~-–—/|"
+
 # Measures that fail a text at once: least and greatest value allowed, None for no limit.
 BASE_RULES = {"n_words": (50, None), "repeated_share": (None, 0.5)}
 
 # The other measures, each for one word or line of the text.
-RULES = {
+OTHER_RULES = {
     "mean_word_chars": (2.5, 12.0),
     "symbols_per_word": (None, 0.1),
     "duplicate_line_share": (None, 0.5),
-    "stop_word_share": (0.08, None),
 }
 
+# Only for texts in a language that the stop words cover.
+LANGUAGE_RULES = {"stop_word_share": (0.08, None)}
+
 
 def _broken(rules: dict[str, tuple[float | None, float | None]]) -> Column:
     limits = [F.col(m) < low for m, (low, _) in rules.items() if low is not None]
@@ -72,7 +79,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             "n_symbols": F.regexp_count(body, F.lit(SYMBOLS)).cast("long"),
             "_lines": lines,
             "n_repeat_words": covered,
-            "_stops": F.size(F.filter("_words", lambda w: w.isin(STOP_WORDS))),
+            "_stops": F.size(F.filter("_words", lambda w: F.btrim(F.lower(w), F.lit(PUNCTUATION)).isin(STOP_WORDS))),
         }
     )
     n = F.greatest("n_words", F.lit(1))
@@ -91,19 +98,23 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
 
 
-def judge(docs: DataFrame, text: str = "text") -> DataFrame:
+def judge(docs: DataFrame, text: str = "text", language: str | None = None) -> DataFrame:
     """``docs`` with the measures of each text and ``kept``, whether it breaks no rule.
 
     Words are divided at ASCII white space. ``word_chars`` are the characters in words,
     ``n_symbols`` those of ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an
     earlier line, and ``n_repeat_words`` the words in three-word windows that the text holds twice
     or more. ``base_failed`` tells whether a text breaks the rules on length or repetition. Null and
-    empty texts have no words and fail. Columns of the added names are replaced.
+    empty texts have no words and fail. ``language`` names a column of language codes: texts in a
+    language without stop words here need none; an unknown language counts as covered. Columns of the added names are replaced.
     """
     given = [c for c in docs.columns if c not in MEASURES]
     measured = measure(docs.select(*given), text)
-    judged = measured.withColumn("base_failed", _broken(BASE_RULES)).withColumn(
-        "kept", ~F.col("base_failed") & ~_broken(RULES)
-    )
+    covered = F.lit(True)
+    if language:
+        code = F.lower(F.regexp_extract(F.col(language), "^[A-Za-z]+", 0))
+        covered = F.coalesce(code.isin("", *STOP_WORD_LANGUAGES), F.lit(True))
+    broken = _broken(OTHER_RULES) | (covered & _broken(LANGUAGE_RULES))
+    judged = measured.withColumn("base_failed", _broken(BASE_RULES)).withColumn("kept", ~F.col("base_failed") & ~broken)
     # Inlined from a struct, as a later filter on one of them would otherwise move below and compute all measures anew.
     return judged.select(*given, F.inline(F.array(F.struct(*MEASURES))))

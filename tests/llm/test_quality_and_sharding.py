@@ -54,6 +54,14 @@ def test_measures_equal_plain_python(spark):
     assert [r.doc_id for r in judged.where("kept").select("doc_id").collect()] == [0]
 
 
+def test_stop_words_count_in_any_case_and_only_where_the_language_has_them(spark):
+    rare = invented_words(6, 90)
+    spanish = " ".join(["«Los", "De,", "LA", "(el", "con.", "Una", "¿Por", "y;", "Las", "en:", *rare])
+    rows = [(1, spanish, "es"), (2, " ".join(rare), "fi"), (3, " ".join(rare), "en"), (4, " ".join(rare), None), (5, "too short", "fi")]
+    judged = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), language="lang")
+    assert sorted(r.doc_id for r in judged.where("kept").collect()) == [1, 2]
+
+
 def test_a_filter_on_the_verdict_keeps_the_measures_below_it(spark):
     plan = quality_rules.judge(frame(spark, [(0, TEXTS[0])])).where("kept")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Filter") < plan.index("Generate")
