@@ -58,9 +58,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document's token ids in place of its text."""
+    """Every document's token ids in place of its text; fails if they don't decode to the same text."""
     ship_package(spark)
-    return byte_bpe.encode_texts(docs, jobs.vocabulary_path()).drop("text")
+    encoded = byte_bpe.encode_texts(docs, jobs.vocabulary_path(), decode=True)
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    wrong = F.raise_error(F.lit("token ids don't decode to the text they stand for"))
+    return encoded.withColumn("token_ids", F.when(same, F.col("token_ids")).otherwise(wrong)).drop("text", "decoded")
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import corpus_pipeline
 import numpy as np
 import pytest
 from builders import write_tables
+from pyspark.sql import functions as F
 
 COMMON = "the of and to in is that it was for on are with as be at by this from".split()
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -58,6 +59,19 @@ def test_stages_keep_clean_documents_and_take_out_the_rest(spark, ranks):
     assert decoded[2].strip() == texts[2].removesuffix(passage).strip()
 
 
+def test_encoding_stops_where_ids_do_not_decode_to_the_text(spark, ranks, monkeypatch):
+    docs = spark.createDataFrame([(1, prose(1)), (2, None)], "doc_id long, text string")
+    assert corpus_pipeline.encode(spark, docs, "").count() == 2
+    encode_texts = corpus_pipeline.byte_bpe.encode_texts
+
+    def damaged(*given, **options):
+        return encode_texts(*given, **options).withColumn("decoded", F.lit(b"another text"))
+
+    monkeypatch.setattr(corpus_pipeline.byte_bpe, "encode_texts", damaged)
+    with pytest.raises(Exception, match="don't decode"):
+        corpus_pipeline.encode(spark, docs, "").collect()
+
+
 def test_every_stage_but_the_last_keeps_the_columns(spark, ranks):
     folder = write_tables(spark, {"documents": ([(1, prose(1), "en", "web", len(prose(1)))], DOCUMENTS), "benchmark": ([], "item_id long, text string")})
     docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", "1 as row", "'mine' as kept", "2.5 as leaks")
