@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from healthstar.llm import (
     byte_bpe,
     decontamination,
+    exact_dedup,
     html_extraction,
     language_id,
     quality_rules,
@@ -101,3 +102,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ship_package(spark)
     texts = html_extraction.extract_main_text(read_table(spark, tables_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the one that stands for its text, equal but for white space."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return exact_dedup.mark_repeats(docs, keep_text=False)
