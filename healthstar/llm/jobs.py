@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from healthstar.llm import (
     byte_bpe,
+    centroids,
     decontamination,
     exact_dedup,
     html_extraction,
@@ -108,3 +109,10 @@ def repeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the one that stands for its text, equal but for white space."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return exact_dedup.mark_repeats(docs, keep_text=False)
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding's cluster and distance, with a digest of the cluster's centroid."""
+    ship_package(spark)
+    found = centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
