@@ -19,6 +19,7 @@ from healthstar.llm import (
     simhash_dedup,
     substring_dedup,
     suffix_dedup,
+    token_alignment,
 )
 from healthstar.session import ship_package
 from healthstar.sources.tables import read_table
@@ -30,7 +31,7 @@ def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vocabulary_path(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
-    """A rank file in the folder that the environment variable TOKENIZER_DIR names."""
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -116,3 +117,9 @@ def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     ship_package(spark)
     found = centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
     return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how its tokens under a byte-level and a SentencePiece vocabulary align."""
+    paths = vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")
+    return token_alignment.align_tokens(_texts(spark, tables_dir), *paths, digest=True)
