@@ -1,6 +1,6 @@
 """Align the tokens of two tokenizers, and count which tokens stand for the same text.
 
-A is a byte-level BPE vocabulary (a ``tokenizers`` file), B a SentencePiece model. Places where
+A is a byte-level BPE vocabulary (a ``tokenizers`` JSON file), B a SentencePiece model. Places where
 tokens of both end cut a text into groups. A and B tokens of one group whose bytes overlap are
 linked, and a pair of ids counts the documents that hold it linked.
 
@@ -12,18 +12,20 @@ frequent other pairs go to every task; rare pairs are joined, so no pair brings
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from healthstar.llm.byte_bpe import SPLIT_PATTERN, merge_bytes
 from healthstar.llm.text_blocks import binary_rows, blocks
 from healthstar.session import written
 
@@ -34,6 +36,9 @@ FREQUENT_PAIRS = 200_000
 # Pairs whose counts a task holds before it passes them on.
 HELD_PAIRS = 1 << 20
 
+# The encoder of A can't divide texts with runs of white space much longer than this, so they are divided before.
+LONG_SPACE = regex.compile(r"\s{100000}")
+
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 ADDED = [*MEASURES, "n_best", "count_sum", "groups", "groups_sha256"]
 
@@ -45,18 +50,27 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def byte_level_ranks(file: bytes) -> dict[bytes, int]:
+    """The bytes of every token and its id, from a byte-level BPE file whose ids follow the order of its merges."""
+    model, letters = json.loads(file)["model"], byte_letters()
+    ids = model["vocab"]
+    merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    ranks = {bytes(map(letters.__getitem__, t)): i for t, i in ids.items() if letters.keys() >= set(t)}
+    if merged != sorted(merged) or not all(bytes([b]) in ranks for b in range(256)):
+        raise ValueError("token ids don't follow the order of merges, or some bytes have none")
+    return ranks
+
+
 class TokenizerPair:
     """Both tokenizers with the bytes of their tokens; ``same`` holds the B id with an A id's bytes, or -1."""
 
     def __init__(self, a_file: bytes, b_file: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.a = Tokenizer.from_str(a_file.decode())
-        self.a.encode_special_tokens = True
+        self.ranks = ranks = byte_level_ranks(a_file)
+        self.a = tiktoken.Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = b = SentencePieceProcessor(model_proto=b_file)
-        letters, special = byte_letters(), self.a.get_added_tokens_decoder()
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
-            self.a_bytes[i] = token.encode() if i in special else bytes(map(letters.__getitem__, token))
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
         self.b_bytes = [
             bytes([int(b.id_to_piece(i)[3:-1], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("▁", " ").encode()
             for i in range(b.get_piece_size())
@@ -67,15 +81,19 @@ class TokenizerPair:
         self.lengths = [np.array([len(x) for x in side]) for side in (self.a_bytes, self.b_bytes)]
         self.names = {(s, end): np.char.add(np.arange(len(n)).astype("S"), end) for s, n in enumerate(self.lengths) for end in (b",", b"|;"[s : s + 1])}
 
+    def encode_a(self, text: str) -> list[int]:
+        if len(text) < 100_000 or not LONG_SPACE.search(text):
+            return self.a.encode_ordinary(text)
+        pieces = (merge_bytes(p.encode(), self.ranks.get) for p in regex.findall(SPLIT_PATTERN, text))
+        return [self.ranks[t] for piece in pieces for t in piece]
+
     def encode(self, texts: list[str | None]) -> list[tuple[list[int], list[int]]]:
         """The ids of both for each text with a space before it; none if both don't stand for the same bytes."""
-        a = self.a.encode_batch([f" {t}" if t else "" for t in texts], add_special_tokens=False)
-        b = self.b.encode([t or "" for t in texts], num_threads=1)
         out = []
-        for text, x, y in zip(texts, (e.ids for e in a), b, strict=True):
-            whole = f" {text}".encode()
-            same = text and whole == b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y))
-            out.append((x, y) if same else ([], []))
+        for text, b in zip(texts, self.b.encode([t or "" for t in texts], num_threads=1), strict=True):
+            # The bytes of A's tokens are always those of the text, as every byte is a token.
+            same = text and f" {text}".encode() == b"".join(map(self.b_bytes.__getitem__, b))
+            out.append((self.encode_a(f" {text}"), b) if same else ([], []))
         return out
 
 

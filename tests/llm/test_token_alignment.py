@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 from text_rows import frame, odd_rows
+from tokenizers import Tokenizer
 
 from healthstar.llm import token_alignment
 
@@ -18,6 +19,7 @@ ROWS = [
     (102, "interoperability " * 300),
     (103, "  leading and trailing  "),
     (104, "a" * 3000),
+    (106, "far" + " " * 1_500_000 + "apart"),
     (105, "Straße; Zusammenhänge und überraschende Wörter, während niemand zusieht. " * 2000),
     *odd_rows(),
 ]
@@ -108,3 +110,12 @@ def test_tokens_hold_the_bytes_of_the_text(paths):
 
 def test_empty_table(spark, paths):
     assert token_alignment.align_tokens(frame(spark, [(1, "a")]).where("false"), *paths).count() == 0
+
+
+def test_ids_equal_those_of_the_tokenizers_library(paths):
+    pair = token_alignment.tokenizer_pair(*(open(p, "rb").read() for p in paths))
+    library = Tokenizer.from_file(paths[0])
+    library.encode_special_tokens = True
+    texts = [t for _, t in ROWS if t]
+    for text, (a, _) in zip(texts, pair.encode(texts), strict=True):
+        assert a in ([], library.encode(f" {text}", add_special_tokens=False).ids)
