@@ -1,7 +1,7 @@
-"""Remove byte strings of ``LENGTH`` that occur more than once, by sorting suffixes block by block.
+"""Remove long byte strings that occur more than once, by sorting suffixes block by block.
 
-Suffixes are dealt out by content: the smallest hash among the ``GRAM``-byte strings within a
-suffix's first ``LENGTH`` bytes is the same wherever these bytes occur. Neighbouring suffixes
+``length`` is how many bytes must be equal. Suffixes are dealt out by content: the smallest hash among
+the ``GRAM``-byte strings within a suffix's first ``length`` bytes is the same wherever these bytes occur. Neighbouring suffixes
 mostly share it, so a text is described by few runs of suffixes, and whole runs are compared
 across all texts first (see ``repeats``). Copies of a passage are settled there.
 
@@ -11,7 +11,7 @@ ranks first; then one bucket of suffixes at a time is sorted by its first bytes,
 resolved by the ranks at the next places that two suffixes have in common in the cover.
 
 A line that very many texts hold amid different text gives all their suffixes one key. The
-suffixes of such a key are not gathered but dealt out by a hash of their whole ``LENGTH`` bytes:
+suffixes of such a key are not gathered but dealt out by a hash of their whole ``length`` bytes:
 equal ones still meet, and the others spread over all tasks. So what is gathered for one key is
 bounded by ``KEY_BYTES``.
 """
@@ -19,6 +19,7 @@ bounded by ``KEY_BYTES``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +38,11 @@ from healthstar.llm.repeats import (
     partitions,
     with_row_keys,
 )
-from healthstar.llm.text_blocks import Block, RangeHashes, binary_rows, blocks, covered
+from healthstar.llm.text_blocks import SEPARATORS, Block, RangeHashes, binary_rows, blocks, covered
 from healthstar.session import written
 
 LENGTH = 400
 GRAM = 32
-GRAMS = LENGTH - GRAM + 1
 
 # Places 0, 1, 3, 8, 12 and 18 of every 31: every distance modulo 31 lies between two of them.
 PERIOD = 31
@@ -65,16 +65,16 @@ def sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values if done == width else pick(values[: len(values) - (width - done)], values[width - done :])
 
 
-def suffix_runs(block: Block) -> np.ndarray:
-    """Suffixes with at least ``LENGTH`` bytes as runs of the same smallest hash."""
+def suffix_runs(block: Block, length: int) -> np.ndarray:
+    """Suffixes with at least ``length`` bytes as runs of the same smallest hash."""
     size = len(block.data)
-    if size < LENGTH:
+    if size < length:
         return np.zeros(0, RUN)
     hashes = block.byte_hashes()
     grams = hashes.windows(GRAM)
     owner = np.repeat(np.arange(len(block.bounds) - 1), block.lengths)
-    smallest = sliding(np.minimum, grams, GRAMS)
-    valid = np.arange(LENGTH, size + 1) <= block.bounds[1:][owner[: size - LENGTH + 1]]
+    smallest = sliding(np.minimum, grams, length - GRAM + 1)
+    valid = np.arange(length, size + 1) <= block.bounds[1:][owner[: size - length + 1]]
     place = np.flatnonzero(valid)
     if not len(place):
         return np.zeros(0, RUN)
@@ -85,26 +85,26 @@ def suffix_runs(block: Block) -> np.ndarray:
     start, count = place[first], np.diff(np.append(first, len(place)))
     runs = np.zeros(len(start), RUN)
     runs["key"], runs["count"] = key[first], count
-    runs["content"] = hashes.of(start, start + count - 1 + LENGTH)
+    runs["content"] = hashes.of(start, start + count - 1 + length)
     who = owner[start]
     runs["doc"], runs["row"] = block.column("doc")[who], block.column("row")[who]
     runs["start"] = start - block.bounds[who]
-    runs["mark"][_periodic(grams, np.where(valid, smallest, 0), start, block.bounds[who])] = ASKED
+    runs["mark"][_periodic(grams, np.where(valid, smallest, 0), start, block.bounds[who], length - GRAM + 1)] = ASKED
     return runs
 
 
-def _periodic(grams: np.ndarray, smallest: np.ndarray, start: np.ndarray, text_start: np.ndarray) -> np.ndarray:
+def _periodic(grams: np.ndarray, smallest: np.ndarray, start: np.ndarray, text_start: np.ndarray, width: int) -> np.ndarray:
     """Runs that hold their smallest string twice, and so may hold equal suffixes themselves."""
-    edge = np.zeros(GRAMS - 1, np.uint64)
-    chosen = np.flatnonzero(sliding(np.maximum, np.concatenate([edge, smallest, edge]), GRAMS) == grams)
-    twice = (grams[chosen[1:]] == grams[chosen[:-1]]) & (np.diff(chosen) <= GRAMS)
+    edge = np.zeros(width - 1, np.uint64)
+    chosen = np.flatnonzero(sliding(np.maximum, np.concatenate([edge, smallest, edge]), width) == grams)
+    twice = (grams[chosen[1:]] == grams[chosen[:-1]]) & (np.diff(chosen) <= width)
     last = chosen[1:][twice]
     run = np.searchsorted(start, chosen[:-1][twice], "right") - 1
-    return np.unique(np.searchsorted(start, np.maximum(last - GRAMS + 1, text_start[run]), "right") - 1)
+    return np.unique(np.searchsorted(start, np.maximum(last - width + 1, text_start[run]), "right") - 1)
 
 
-def busy_suffixes(block: Block) -> np.ndarray:
-    """Every suffix of the busy runs as a run of its own, with its first ``LENGTH`` bytes as key and content."""
+def busy_suffixes(block: Block, length: int) -> np.ndarray:
+    """Every suffix of the busy runs as a run of its own, with its first ``length`` bytes as key and content."""
     spans, owner = block_spans(block)
     busy = spans[:, 2] & BUSY > 0
     spans, owner = spans[busy].astype(np.int64), owner[busy]
@@ -114,7 +114,7 @@ def busy_suffixes(block: Block) -> np.ndarray:
     start = np.repeat(spans[:, 0] - np.cumsum(count) + count, count) + np.arange(count.sum())
     who = np.repeat(owner, count)
     runs = np.zeros(len(start), RUN)
-    runs["key"] = runs["content"] = block.byte_hashes().windows(LENGTH)[start + block.bounds[who]]
+    runs["key"] = runs["content"] = block.byte_hashes().windows(length)[start + block.bounds[who]]
     runs["doc"], runs["row"] = block.column("doc")[who], block.column("row")[who]
     runs["start"], runs["count"] = start, 1
     return runs
@@ -138,14 +138,14 @@ def _sorted_by(numbers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return order, np.cumsum(new)
 
 
-def cover_ranks(data: np.ndarray) -> np.ndarray:
-    """Ranks, by at least their first ``LENGTH`` bytes, of the suffixes at the cover's places; 0 elsewhere."""
+def cover_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """Ranks, by at least their first ``length`` bytes, of the suffixes at the cover's places; 0 elsewhere."""
     at = np.flatnonzero(_IN_COVER[np.arange(len(data)) % PERIOD])
     ranks = np.zeros(len(data) + 1, np.int64)
     order, group = _sorted_by(_ahead(data, at))
     ranks[at[order]] = group + 1
     depth = PERIOD
-    while depth < LENGTH:
+    while depth < length:
         both = (ranks[at] << 32) | ranks[np.minimum(at + depth, len(data))]
         ranks[at] = np.unique(both, return_inverse=True)[1] + 1
         depth *= 2
@@ -153,7 +153,7 @@ def cover_ranks(data: np.ndarray) -> np.ndarray:
 
 
 def sort_bucket(data: np.ndarray, ranks: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """The suffixes of one bucket in the order of at least their first ``LENGTH`` bytes."""
+    """The suffixes of one bucket in the order of at least as many bytes as the ranks compare."""
     order, group = _sorted_by(_ahead(data, suffixes))
     out = suffixes[order]
     open_ = np.flatnonzero(np.bincount(group)[group] > 1)
@@ -176,20 +176,26 @@ def sort_bucket(data: np.ndarray, ranks: np.ndarray, suffixes: np.ndarray) -> np
     return out
 
 
-def repeated_suffixes(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """Those of the given suffixes whose first ``LENGTH`` bytes another of them has too."""
-    ranks = cover_ranks(data)
-    names = RangeHashes(data.astype(np.uint64) + np.uint64(1)).windows(LENGTH)
+def repeated_suffixes(data: np.ndarray, suffixes: np.ndarray, length: int, doc: np.ndarray | None = None) -> np.ndarray:
+    """Those of the given suffixes whose first ``length`` bytes another of them has too.
+
+    With ``doc``, the document of each suffix, only those that a smaller document has.
+    """
+    ranks = cover_ranks(data, length)
+    names = RangeHashes(data.astype(np.uint64) + np.uint64(1)).windows(length)
     lead = data[suffixes].astype(np.int64) << 8 | data[suffixes + 1]
     sizes = np.cumsum(np.bincount(lead, minlength=1 << 16))
     bucket = (sizes // BUCKET_SUFFIXES)[lead]
     found = []
     for b in np.unique(bucket):
         out = sort_bucket(data, ranks, suffixes[bucket == b])
-        same = names[out[1:]] == names[out[:-1]]
-        hit = np.zeros(len(out), bool)
-        hit[1:] |= same
-        hit[:-1] |= same
+        first = np.flatnonzero(np.append(True, names[out[1:]] != names[out[:-1]]))
+        size = np.diff(np.append(first, len(out)))
+        if doc is None:
+            hit = np.repeat(size > 1, size)
+        else:
+            owner = doc[np.searchsorted(suffixes, out)]
+            hit = owner > np.repeat(np.minimum.reduceat(owner, first), size)
         found.append(out[hit])
     return np.sort(np.concatenate(found)) if found else suffixes[:0]
 
@@ -214,15 +220,16 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], length: int, earlier: bool) -> Iterator[pa.RecordBatch]:
     for table in _gathered(batches):
         pieces = table["bytes"].to_pylist()
         data = np.frombuffer(b"".join(pieces), np.uint8)
         ends = np.cumsum([len(x) for x in pieces])
         begins = np.append(0, ends[:-1])
-        count = ends - begins - LENGTH + 1
+        count = ends - begins - length + 1
         suffixes = np.repeat(begins - np.cumsum(count) + count, count) + np.arange(count.sum())
-        hit = repeated_suffixes(data, suffixes)
+        doc = np.repeat(table["doc"].to_numpy(), count) if earlier else None
+        hit = repeated_suffixes(data, suffixes, length, doc)
         piece = np.searchsorted(ends, hit, "right")
         new = np.ones(len(hit), bool)
         new[1:] = (np.diff(hit) != 1) | (np.diff(piece) != 0)
@@ -236,15 +243,35 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def word_starts(block: Block) -> np.ndarray:
+    """Where a word begins, and every other character.
+
+    Digits, Latin letters and those of other alphabets below U+0800 make up words; characters
+    beyond, as of Chinese, stand alone.
+    """
+    first = np.flatnonzero(block.data & 0xC0 != 0x80)
+    lead = block.data[first]
+    lower = lead | 0x20
+    letter = ((lead >= 0x30) & (lead <= 0x39)) | ((lower >= 0x61) & (lower <= 0x7A)) | ((lead >= 0xC2) & (lead <= 0xDF))
+    starts = np.append(True, ~(letter[1:] & letter[:-1]))
+    return first[starts | np.isin(first, block.bounds)]
+
+
 def remove_repeated_bytes(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", whole_characters: bool = False
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    whole_words: bool = False,
+    length: int = LENGTH,
+    keep_first: bool = False,
 ) -> DataFrame:
-    """``docs`` with what is left of each text once every repeated string of ``LENGTH`` bytes is gone.
+    """``docs`` with what is left of each text once every repeated string of ``length`` bytes is gone.
 
-    Each byte covered by ``LENGTH`` bytes that also start anywhere else, in the same or another
-    text, is removed; all copies go. Adds ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
+    Each byte covered by ``length`` bytes that also start anywhere else, in the same or another
+    text, is removed; all copies go. With ``keep_first``, only what a document with a smaller id
+    holds too is removed, so one document keeps its copy. ``length`` must be over 32. Adds ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs) and ``kept`` (the other bytes; binary, as a repeat may begin within a character). With
-    ``whole_characters``, characters that are only partly covered stay. A null text counts as
+    ``whole_words``, words that are only partly covered stay, as do single characters where words have no spaces, and a space where the words around it would meet. A null text counts as
     empty; shorter texts lose nothing; rows that repeat an id count as texts of their own.
     Columns of the added names are replaced; columns named ``doc``, ``row`` or ``spans`` are left out.
     """
@@ -253,9 +280,11 @@ def remove_repeated_bytes(
     given = docs.drop(*added, "doc", "row", "spans")
     names = given.columns
     keyed = with_row_keys(given, doc_id, text)
-    found = match_runs(keyed, suffix_runs, earlier=False, text=text, most=KEY_BYTES, width=LENGTH)
+    found = match_runs(keyed, partial(suffix_runs, length=length), keep_first, text, KEY_BYTES, length)
     runs = written(spark, found, "shared-suffixes")
 
+    width = length - GRAM + 1
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text):
             spans, owner = block_spans(block)
@@ -265,8 +294,8 @@ def remove_repeated_bytes(
                 continue
             start = spans[:, 0] + block.bounds[owner]
             grams = block.byte_hashes().windows(GRAM)
-            edges = np.column_stack([start, np.minimum(start + GRAMS, len(grams) - 1)]).ravel()
-            key = np.minimum(np.minimum.reduceat(grams, edges)[::2], grams[start + GRAMS - 1])
+            edges = np.column_stack([start, np.minimum(start + width, len(grams) - 1)]).ravel()
+            key = np.minimum(np.minimum.reduceat(grams, edges)[::2], grams[start + width - 1])
             held = block.data.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [
@@ -274,7 +303,7 @@ def remove_repeated_bytes(
                     pa.array(block.column("doc")[owner]),
                     pa.array(block.column("row")[owner]),
                     pa.array(spans[:, 0].astype(np.int32)),
-                    pa.array([held[a : a + n - 1 + LENGTH] for a, n in zip(start, spans[:, 1], strict=True)], pa.binary()),
+                    pa.array([held[a : a + n - 1 + length] for a, n in zip(start, spans[:, 1], strict=True)], pa.binary()),
                 ],
                 ["key", "doc", "row", "start", "bytes"],
             )
@@ -284,10 +313,12 @@ def remove_repeated_bytes(
             spans, owner = block_spans(block)
             hit = spans[:, 2] & HIT > 0
             start = spans[hit, 0] + block.bounds[owner[hit]]
-            gone = covered(start, start + spans[hit, 1] - 1 + LENGTH, len(block.data))
-            if whole_characters and len(gone):
-                first = np.flatnonzero(block.data & 0xC0 != 0x80)
+            gone = covered(start, start + spans[hit, 1] - 1 + length, len(block.data))
+            if whole_words and len(gone):
+                first = word_starts(block)
                 gone = np.repeat(np.logical_and.reduceat(gone, first), np.diff(np.append(first, len(gone))))
+                opens = np.flatnonzero(np.diff(gone, prepend=False) & gone)
+                gone[opens[np.isin(block.data[opens], list(SEPARATORS))]] = False
             removed = np.append(0, np.cumsum(gone))[block.bounds]
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
@@ -304,8 +335,8 @@ def remove_repeated_bytes(
     asked = keyed.join(by_document(runs), ["doc", "row"])
     pieces = asked.mapInArrow(gather, "key long, doc long, row long, start int, bytes binary")
     sorted_pieces = pieces.repartition(partitions(docs), "key").sortWithinPartitions("key")
-    compared = sorted_pieces.mapInArrow(_compare, FOUND)
-    spread = match_runs(asked, busy_suffixes, earlier=False, text=text)
+    compared = sorted_pieces.mapInArrow(partial(_compare, length=length, earlier=keep_first), FOUND)
+    spread = match_runs(asked, partial(busy_suffixes, length=length), keep_first, text)
     spans = by_document(runs.unionByName(compared).unionByName(spread))
     schema = given.withColumns({c: F.lit(None).cast(t) for c, t in added.items()}).schema
     return keyed.join(spans, ["doc", "row"], "left").select(*names, "spans").mapInArrow(cut, schema)

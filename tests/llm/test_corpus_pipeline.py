@@ -56,7 +56,18 @@ def test_stages_keep_clean_documents_and_take_out_the_rest(spark, ranks):
     assert sorted(decoded, key=str) == [1, 2, 3, None]
     assert len(found) == 4
     assert decoded[1] == texts[1]
-    assert decoded[2].strip() == texts[2].removesuffix(passage).strip()
+    assert decoded[2] == texts[2]
+    assert decoded[3].strip() == texts[3].removesuffix(passage).strip()
+
+
+def test_passages_of_over_fifty_short_words_stay_in_one_document(spark):
+    draw = random.Random(5)
+    passage = "\n".join(" ".join(f"w{draw.randrange(1000)}" for _ in range(17)) for _ in range(3))
+    texts = {i: (f"{prose(i)} end{i}", f"{i}begin {prose(i + 100)}") for i in range(5, 25)}
+    docs = spark.createDataFrame([(i, f"{a}\n\n{passage}\n\n{b}") for i, (a, b) in texts.items()], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert len(passage) < 300
+    assert found == {i: f"{a}\n\n{passage}\n\n{b}" if i == 5 else f"{a}\n{b}" for i, (a, b) in texts.items()}
 
 
 def test_encoding_stops_where_ids_do_not_decode_to_the_text(spark, ranks, monkeypatch):

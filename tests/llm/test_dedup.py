@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 from text_rows import frame, invented_words, odd_rows
@@ -58,26 +60,34 @@ def test_passages_of_earlier_documents_are_removed(spark):
     assert any(removed for _, _, removed, _ in expected)
 
 
-def test_strings_found_anywhere_else_are_removed(spark):
-    rows, size = copied_texts(), suffix_dedup.LENGTH
+@pytest.mark.parametrize(("size", "keep_first"), [(suffix_dedup.LENGTH, False), (150, True), (33, True)])
+def test_strings_found_elsewhere_are_removed(spark, size, keep_first):
+    rows = copied_texts()
     distinct = list(dict.fromkeys(rows))  # a row that occurs twice has short text here
-    count = Counter(t[k : k + size] for _, text in distinct for t in [(text or "").encode()] for k in range(len(t) - size + 1))
+    holders = defaultdict(list)
+    for i, text in distinct:
+        data = (text or "").encode()
+        for k in range(len(data) - size + 1):
+            holders[data[k : k + size]].append(LAST if i is None else i)
+    least = {string: min(ids) for string, ids in holders.items()}
     expected = Counter()
     for i, text in rows:
         data = (text or "").encode()
         gone = np.zeros(len(data) + 1, bool)
         for k in range(len(data) - size + 1):
-            if count[data[k : k + size]] > 1:
+            string = data[k : k + size]
+            if least[string] < (LAST if i is None else i) if keep_first else len(holders[string]) > 1:
                 gone[k : k + size] = True
         kept = bytes(np.frombuffer(data, np.uint8)[~gone[:-1]])
         expected[i, len(data), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) > 0).sum()), kept] += 1
-    found = suffix_dedup.remove_repeated_bytes(frame(spark, rows)).collect()
+    found = suffix_dedup.remove_repeated_bytes(frame(spark, rows), length=size, keep_first=keep_first).collect()
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == expected
     assert any(removed for _, _, removed, _, _ in expected)
 
 
 def test_lines_repeated_in_one_text_are_removed_whatever_their_length(spark):
-    sizes = range(suffix_dedup.GRAMS - 2, suffix_dedup.GRAMS + 3)
+    width = suffix_dedup.LENGTH - suffix_dedup.GRAM + 1
+    sizes = range(width - 2, width + 3)
     rows = [(n, " ".join(invented_words(n, 90))[:n] * 5) for n in sizes]
     found = suffix_dedup.remove_repeated_bytes(frame(spark, rows)).collect()
     assert {r.doc_id: r.n_removed for r in found} == {n: 5 * n for n in sizes}
@@ -88,8 +98,9 @@ def test_texts_around_a_common_line_are_not_gathered_in_one_task(spark, monkeypa
     rows = [(i, " ".join([*invented_words(i % 290, 80), line, *invented_words(1000 + i % 280, 80)])) for i in range(300)]
     gathered = []
     keyed = repeats.with_row_keys(frame(spark, rows).select("doc_id", "text"))
-    whole = repeats.match_runs(keyed, suffix_dedup.suffix_runs, earlier=False)
-    parted = repeats.match_runs(keyed, suffix_dedup.suffix_runs, earlier=False, most=20_000, width=400)
+    runs = partial(suffix_dedup.suffix_runs, length=400)
+    whole = repeats.match_runs(keyed, runs, earlier=False)
+    parted = repeats.match_runs(keyed, runs, earlier=False, most=20_000, width=400)
     for found in (whole, parted):
         spans = np.concatenate([repeats.read_spans([r.spans]) for r in found.collect()])
         gathered.append(int(spans[spans[:, 2] & repeats.ASKED > 0, 1].sum()))
@@ -104,8 +115,12 @@ def test_texts_around_a_common_line_are_not_gathered_in_one_task(spark, monkeypa
     assert any(n for _, n, _ in expected)
 
 
-def test_whole_characters_stay_readable(spark):
-    found = suffix_dedup.remove_repeated_bytes(frame(spark, copied_texts()), whole_characters=True).collect()
+def test_words_are_removed_as_a_whole(spark):
+    line = "one two three four five six seven"
+    rows = [(1, f"a café {line} cab"), (2, f"b cafe {line} cat"), (3, f"漢字{line}漢字"), (4, f"字{line}漢b")]
+    found = suffix_dedup.remove_repeated_bytes(frame(spark, rows), length=33, whole_words=True).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == {1: "a café cab", 2: "b cafe cat", 3: "漢字", 4: "b"}
+    found = suffix_dedup.remove_repeated_bytes(frame(spark, copied_texts()), whole_words=True).collect()
     assert all(bytes(r.kept).decode() is not None for r in found)
 
 
