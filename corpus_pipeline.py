@@ -16,6 +16,10 @@ from healthstar.session import ship_package, written
 from healthstar.sources.tables import read_table
 
 
+# Passages of over 50 words have at least this many bytes, but for texts of very short words.
+PASSAGE_BYTES = 240
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """The id, the text and one column with all others, so that no operator's own columns clash with them."""
     others = [docs[f"`{c}`"] for c in docs.columns if c not in ("doc_id", "text")]
@@ -40,10 +44,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     return unpacked(kept.dropDuplicates(["doc", "row"]), docs.columns)
 
 
-def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts without the long strings that occur elsewhere too; documents of which nothing is left go."""
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Texts without the passages that a document with a smaller id holds; those of which nothing is left go."""
     ship_package(spark)
-    cut = suffix_dedup.remove_repeated_bytes(packed(docs), whole_characters=True)
+    cut = suffix_dedup.remove_repeated_bytes(packed(docs), whole_words=True, length=PASSAGE_BYTES, keep_first=True)
     left = cut.withColumn("text", F.col("kept").cast("string")).where(F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         left = left.withColumn("given", F.col("given").withField("n_chars", F.length("text").cast("long")))
@@ -69,7 +73,7 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 STAGES = [
     ("quality rules", keep_good_texts),
     ("near-duplicate removal", keep_one_of_near_copies),
-    ("repeated string removal", cut_repeated_strings),
+    ("repeated passage removal", cut_repeated_passages),
     ("benchmark decontamination", drop_benchmark_leaks),
     ("token encoding", encode),
 ]
