@@ -108,9 +108,8 @@ def land_runs(
 def landed_lines(spark: SparkSession, landing_root: str, runs: DataFrame) -> DataFrame:
     """Lines read back from the landing zone for the landed runs: run_id, landing_key, line_no, ten columns.
 
-    Only the folders of the landed keys are read; the keys, one per run, are few.
+    Only the folders of the landed keys are read.
     """
     keys = runs.where(F.col("landed")).select("run_id", "landing_key")
-    names = [r.landing_key for r in keys.select("landing_key").collect()]
-    back = read_csv_batches(spark, landing_root, names)
+    back = read_csv_batches(spark, landing_root, keys)
     return back.join(keys, "landing_key").select("run_id", "landing_key", "line_no", *RAW_COLUMNS)

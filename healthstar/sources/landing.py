@@ -164,23 +164,21 @@ def landed_keys(spark: SparkSession, root: str) -> DataFrame:
     return files.select("landing_key").distinct()
 
 
-def read_csv_batches(spark: SparkSession, root: str, keys: list[str] | None = None) -> DataFrame:
+def read_csv_batches(spark: SparkSession, root: str, keys: list[str] | DataFrame | None = None) -> DataFrame:
     """Read CSV batches with an all-text schema: landing_key, line_no (position in file order), ten columns.
 
     Files are not split (quoted line breaks), so each is read in order by one task; rows are
     numbered per file, and files of a key follow their part numbers. With ``keys`` only those
-    batches' folders are read (partition pruning on the landing key).
+    batches' folders are read (partition pruning on the landing key); a table of keys has a column
+    ``landing_key`` and goes to every task, as it can't be longer than the list of folders that planning holds.
     """
     schema = T.StructType([*RAW_TEXT_SCHEMA.fields, T.StructField("landing_key", T.StringType())])
-    raw = spark.read.schema(schema).options(**CSV_OPTIONS).csv(root)
-    if keys is not None:
+    raw = spark.read.schema(schema).options(**CSV_OPTIONS).csv(root).select("*", F.col("_metadata.file_name").alias("_file"))
+    if isinstance(keys, DataFrame):
+        raw = raw.join(F.broadcast(keys.select("landing_key").where(F.col("landing_key").isNotNull())), "landing_key", "left_semi")
+    elif keys is not None:
         raw = raw.where(F.col("landing_key").isin(keys))
-    d = raw.select(
-        "landing_key",
-        *RAW_COLUMNS,
-        F.col("_metadata.file_name").alias("_file"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
+    d = raw.select("landing_key", *RAW_COLUMNS, "_file", F.monotonically_increasing_id().alias("_row"))
     part = F.regexp_extract("_file", r"part-(\d+)", 1).cast("long")
     chunk = F.coalesce(F.regexp_extract("_file", _PART_NAME_C, 1).try_cast("long"), F.lit(0))
     d = d.withColumn("_block", part * F.lit(1 << 20) + chunk)
