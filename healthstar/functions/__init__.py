@@ -3,6 +3,7 @@
 from healthstar.functions.dates import (
     DAY_FIRST_FORMATS,
     MONTH_FIRST_FORMATS,
+    day_month_readings,
     is_ambiguous_slash_date,
     is_slash_date,
     key_time,
@@ -31,6 +32,7 @@ __all__ = [
     "MONTH_FIRST_FORMATS",
     "clamp_min",
     "coerce_int",
+    "day_month_readings",
     "hash_order",
     "is_ambiguous_slash_date",
     "is_slash_date",

@@ -114,12 +114,23 @@ def is_ambiguous_slash_date(c: Column | str) -> Column:
     return F.coalesce(month_first.isNotNull() & day_first.isNotNull() & (month_first != day_first), F.lit(False))
 
 
+def day_month_readings(c: Column | str) -> tuple[Column, Column, Column]:
+    """(separator, month-first date, day-first date) of a text such as 3/4/2025 or 03-04-2025.
+
+    The separator is null for any other text; a reading is null where it is no valid date.
+    """
+    c = _col(c)
+    separator = F.regexp_extract(c, r"^\d{1,2}([-/])\d{1,2}\1\d{4}\z", 1)
+    month_first, day_first = [F.coalesce(*(_read(c, f) for f in formats)) for formats in (("M/d/yyyy", "M-d-yyyy"), ("d/M/yyyy", "d-M-yyyy"))]
+    return F.when(separator != "", separator), month_first, day_first
+
+
 def key_time(landing_key: Column | str) -> Column:
     """The yyyyMMdd_HHmmss time inside a landing key, read as a UTC timestamp."""
     k = _col(landing_key)
     y, mo, d, h, mi, s = _parts(k, _KEY_TIME, 6)
     return F.try_make_timestamp(
-        y.cast("int"), mo.cast("int"), d.cast("int"), h.cast("int"), mi.cast("int"), s.cast("int"),
+        y.try_cast("int"), mo.try_cast("int"), d.try_cast("int"), h.try_cast("int"), mi.try_cast("int"), s.try_cast("int"),
         timezone=F.lit("UTC"),
     )
 

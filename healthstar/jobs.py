@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthstar import functions as fx
-from healthstar.operators import cleaning, dimensional, noise, quality
-from healthstar.plans import audits, ingestion, loading, publishing, refreshing, reports
+from healthstar.operators import cleaning, date_order, dimensional, noise, quality, similar_names
+from healthstar.plans import audits, ingestion, loading, percentiles, publishing, refreshing, reports
 from healthstar.plans.relational_loading import RelationalStar
 from healthstar.plans.star_store import StarStore
 from healthstar.schema import FACT_COLUMNS
@@ -100,6 +100,11 @@ def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.duplicate_rows_report(tables.landed_rows(spark, tables_dir))
 
 
+def recover_misread_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean line's date, read day-first or month-first as its batch is written."""
+    return date_order.recover_misread_dates(tables.landed_rows(spark, tables_dir))
+
+
 def ambiguous_slash_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: slash dates, how many read differently month- and day-first, and lines."""
     return cleaning.ambiguous_slash_dates(tables.landed_rows(spark, tables_dir))
@@ -326,6 +331,22 @@ def restaurant_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.restaurant_history(tables.landed_rows(spark, tables_dir), tables.dim_restaurant(spark, tables_dir))
 
 
+def resolve_restaurant_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restaurants registered under several ids, by nearly equal names at the same place."""
+    return similar_names.resolve_restaurant_ids(tables.dim_restaurant(spark, tables_dir), tables.fact_inspection(spark, tables_dir))
+
+
+def score_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of scores for every combination of borough, category and year."""
+    restaurants, locations, facts = tables.star_tables(spark, tables_dir)
+    return percentiles.score_percentiles(facts, restaurants, locations)
+
+
+def inspections_under_past_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored inspection under the name and category its restaurant carried that day."""
+    return audits.inspections_under_past_names(tables.fact_inspection(spark, tables_dir), restaurant_history(spark, tables_dir))
+
+
 def grade_score_consistency(spark: SparkSession, tables_dir: str, highest_a: int = 13, highest_b: int = 27) -> DataFrame:
     """Inspections whose letter grade disagrees with their score."""
     return audits.grade_score_consistency(tables.fact_inspection(spark, tables_dir), highest_a, highest_b)

@@ -143,3 +143,34 @@ def cleaning_recovery_check(records: DataFrame, seed: int = noise.DEFAULT_SEED)
         )
     )
     return counts.select(F.inline(F.array(*tracked)))
+
+
+def inspections_under_past_names(facts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every fact with the name and category its restaurant carried that day, and those it carries now.
+
+    ``versions`` are those of ``restaurant_history``. The last version that began on or before the
+    inspection date is valid, else the first one. Facts of restaurants without versions keep null
+    names. Versions are looked up once per restaurant and day with inspections, not once per fact, and
+    come back by both, so a restaurant with very many facts is spread over all tasks.
+    """
+    version = F.struct("version", *ATTRIBUTES)
+    begins = F.when(F.col("version") > 1, F.to_date("valid_from"))  # null sorts first: valid from the start
+    starts = versions.select("restaurant_id", begins.alias("inspection_date"), version.alias("given"))
+    days = facts.select("restaurant_id", "inspection_date").distinct().withColumn("given", F.lit(None).cast(starts.schema["given"].dataType))
+    restaurant = Window.partitionBy("restaurant_id")
+    until_then = restaurant.orderBy("inspection_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    dated = starts.unionByName(days).select(
+        "restaurant_id",
+        "inspection_date",
+        F.col("given").isNull().alias("asked"),
+        F.max("given").over(until_then).alias("then"),
+        F.max("given").over(restaurant).alias("now"),
+    )
+    found = dated.where("asked").select(
+        "restaurant_id",
+        "inspection_date",
+        *(F.col(f"then.{c}").alias(c) for c in ATTRIBUTES),
+        *(F.col(f"now.{c}").alias(f"current_{c}") for c in ATTRIBUTES),
+    )
+    columns = ["inspection_id", "restaurant_id", "inspection_date"]
+    return facts.select(*columns).join(found, ["restaurant_id", "inspection_date"], "left").select(*columns, *found.columns[2:])
