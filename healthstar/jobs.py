@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from healthstar import functions as fx
 from healthstar.operators import cleaning, date_order, dimensional, noise, quality, similar_names
-from healthstar.plans import audits, ingestion, loading, percentiles, publishing, refreshing, reports
+from healthstar.plans import audits, ingestion, loading, percentiles, publishing, refreshing, reports, score_breaks
 from healthstar.plans.relational_loading import RelationalStar
 from healthstar.plans.star_store import StarStore
 from healthstar.schema import FACT_COLUMNS
-from healthstar.session import new_work_dir, written
+from healthstar.session import new_work_dir, ship_package, written
 from healthstar.sources import api, jdbc, landing, tables
 from healthstar.streaming import landed_stream, repeat_violations
 
@@ -336,6 +336,12 @@ def resolve_restaurant_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_names.resolve_restaurant_ids(tables.dim_restaurant(spark, tables_dir), tables.fact_inspection(spark, tables_dir))
 
 
+def monthly_score_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months in which a cuisine's scores moved to a lastingly different level."""
+    ship_package(spark)
+    return score_breaks.monthly_score_breaks(tables.fact_inspection(spark, tables_dir), tables.dim_restaurant(spark, tables_dir))
+
+
 def score_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of scores for every combination of borough, category and year."""
     restaurants, locations, facts = tables.star_tables(spark, tables_dir)
