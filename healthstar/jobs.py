@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthstar import functions as fx
-from healthstar.operators import cleaning, date_order, dimensional, noise, quality, similar_names
+from healthstar.operators import cleaning, date_order, dimensional, noise, overlap, quality, similar_names
 from healthstar.plans import audits, ingestion, loading, percentiles, publishing, refreshing, reports, score_breaks
 from healthstar.plans.relational_loading import RelationalStar
 from healthstar.plans.star_store import StarStore
 from healthstar.schema import FACT_COLUMNS
 from healthstar.session import new_work_dir, ship_package, written
 from healthstar.sources import api, jdbc, landing, tables
-from healthstar.streaming import landed_stream, repeat_violations
+from healthstar.streaming import landed_stream, overdue_visits, repeat_violations, report_upkeep
 
 log = logging.getLogger(__name__)
 
@@ -381,6 +381,11 @@ def late_landings(spark: SparkSession, tables_dir: str, max_delay_seconds: int =
     return landing.late_landings(tables.landed_rows(spark, tables_dir), max_delay_seconds)
 
 
+def overlapping_batches(spark: SparkSession, tables_dir: str, min_share: float = 0.1) -> DataFrame:
+    """Pairs of landed batches that have a tenth or more of the smaller one's clean lines in common."""
+    return overlap.overlapping_batches(cleaning.clean_lines(tables.landed_rows(spark, tables_dir)), min_share)
+
+
 def csv_landing_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed batch written as headered CSV under its key and read back."""
     root = new_work_dir(spark, "landing")
@@ -565,6 +570,21 @@ def stream_repeat_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeat_violations.repeat_violations(spark, folder)
 
 
+def stream_overdue_restaurants(spark: SparkSession, tables_dir: str, max_days: int = 365) -> DataFrame:
+    """Restaurants that went longer than ``max_days`` without an inspection, followed as batches land."""
+    folder = new_work_dir(spark, "overdue-visits")
+    overdue_visits.watch(landed_stream.landed_stream(spark, tables.table_path(tables_dir, "landed_row[s]")), folder)
+    return overdue_visits.overdue(spark, folder, max_days)
+
+
+def keep_reports_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed batches loaded as they arrive; the figures behind the reports as they stood after each."""
+    store = _store_from_tables(spark, tables_dir, "reported-star")
+    upkeep = report_upkeep.ReportUpkeep(store, f"{store.root}/_reports")
+    report_upkeep.follow_loads(landed_stream.landed_stream(spark, tables.table_path(tables_dir, "landed_row[s]")), upkeep)
+    return upkeep.figures()
+
+
 def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six reports written as tables; rows written per report."""
     r, loc, f = tables.star_tables(spark, tables_dir)

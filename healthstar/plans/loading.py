@@ -60,7 +60,7 @@ def load_batches(store: StarStore, landed: DataFrame, strict: bool = False, set_
     spark = store.spark
     state = store._require()
     version = state.version + 1
-    work = f"{store.root}/_work/version={version}"
+    work = store.path("_work", version)
 
     # Materialise the cleaned lines and the per-batch metrics once: later steps read them
     # several times, and a written table also cuts the lineage back to the raw scan.
@@ -136,6 +136,14 @@ def load_batches(store: StarStore, landed: DataFrame, strict: bool = False, set_
     return LoadResult(version, counts.accepted, counts.rejected, int(counts.facts or 0))
 
 
+def loaded_lines(store: StarStore, version: int) -> DataFrame:
+    """The clean lines that became the facts of load ``version``, with their batch's ``landed_at``."""
+    work = store.path("_work", version)
+    groups, metrics = (store.spark.read.parquet(f"{work}/{t}") for t in ("groups", "metrics"))
+    accepted = metrics.where(F.col("ready")).select("landing_key", "landed_at")
+    return cleaning.kept_lines(groups).where(~cleaning.faulty()).join(accepted, "landing_key")
+
+
 def log_batch_metrics(batch: DataFrame) -> dict:
     """Rows read, duplicates removed, bad dates dropped and rows kept of one batch, logged."""
     m = cleaning.run_metrics(batch).first()
@@ -165,17 +173,12 @@ def load_landed_batch(store: StarStore, landed: DataFrame, landing_key: str) ->
 
 
 def load_latest_batch(store: StarStore, landed: DataFrame) -> LoadResult:
-    """Load the batch with the latest key time among those that pass validation.
-
-    Batches are tried from the latest on, so older ones are not even cleaned. Those that fail are not recorded.
-    """
-    keys = landed.select("landing_key").distinct()
-    for row in keys.orderBy(fx.key_time("landing_key").desc(), F.desc("landing_key")).toLocalIterator():
-        try:
-            return load_batches(store, landed.where(F.col("landing_key") == F.lit(row.landing_key)), strict=True)
-        except BatchRejected as rejected:
-            log.info("passed over: %s", rejected)
-    raise BatchRejected("no batch passes validation")
+    """Load the batch with the latest key time among those that pass validation. Those that fail are not recorded."""
+    ready = cleaning.batch_load_readiness(landed).where(F.col("ready"))
+    latest = ready.orderBy(fx.key_time("landing_key").desc(), F.desc("landing_key")).first()
+    if latest is None:
+        raise BatchRejected("no batch passes validation")
+    return load_batches(store, landed.where(F.col("landing_key") == F.lit(latest.landing_key)), strict=True)
 
 
 def load_pending_batches(store: StarStore, landed: DataFrame, set_faulty_aside: bool = False) -> LoadResult | None:
