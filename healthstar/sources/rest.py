@@ -38,6 +38,7 @@ import urllib.request
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "run_id bigint, request_id bigint, page_offset bigint, page_limit int, requested_at timestamp, http_status int, body string"
@@ -143,3 +144,30 @@ def fetch_log(spark: SparkSession, options: dict, path: str) -> DataFrame:
     register_source(spark)
     spark.read.format(InspectionApiSource.name()).options(**{k: str(v) for k, v in options.items()}).load().write.parquet(path)
     return spark.read.parquet(path)
+
+
+def fetch_runs(runs: DataFrame, options: dict, path: str) -> DataFrame:
+    """Fetch many runs in one job and keep their fetch logs as one Parquet table at ``path``.
+
+    ``runs`` has a row per run: run_id, url, target_records and page_size, as in the source's options;
+    ``options`` holds those that all runs share. The page ranges of all runs are dealt out evenly, so
+    neither the number of runs nor a long run among short ones leaves tasks idle. ``path`` must not exist.
+    """
+    spark = runs.sparkSession
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    step = int(options.get("pages_per_task", 4))
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    wanted = runs.where(F.col("target_records") > 0)
+    last = F.ceil(F.ceil(F.col("target_records") / F.col("page_size")) / step).cast("int") - 1
+    ranges = wanted.withColumn("range_no", F.explode(F.sequence(F.lit(0), last))).repartition(tasks)
+
+    def read(row):
+        given = {"url": row.url, "target_records": row.target_records, "page_size": row.page_size}
+        reader = InspectionApiReader({**options, **given})
+        for request in reader.read(reader.partitions()[row.range_no]):
+            yield (row.run_id, *request[1:])
+
+    fetched = spark.createDataFrame(ranges.rdd.flatMap(read), SCHEMA)
+    # Request ids are unique across runs, whatever the size of their run ids.
+    fetched.withColumn("request_id", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)

@@ -87,3 +87,17 @@ def test_pages_are_read_by_spark(spark, tmp_path):
     ]
     missing = rest.fetch_log(spark, options | {"url": f"file://{tmp_path}/none/{{offset}}"}, str(tmp_path / "missing"))
     assert [(r.http_status, r.body) for r in missing.collect()] == [(0, None)]
+
+
+def test_many_runs_are_fetched_in_one_job(spark, tmp_path):
+    large = 2**40  # its request ids must fit as well
+    runs = [(run, f"file://{tmp_path}/{run}-{{offset}}.json", 5, 2) for run in (1, 2, large)]
+    for run, *_ in runs:
+        for offset in (0, 2, 4):
+            (tmp_path / f"{run}-{offset}.json").write_text(f'[{{"camis": "{run}-{offset}"}}]')
+    given = spark.createDataFrame([*runs, (3, "file:///none", 0, 2)], "run_id long, url string, target_records long, page_size int")
+    log = rest.fetch_runs(given, {"retries": 0, "pages_per_task": 2}, str(tmp_path / "log")).collect()
+    assert sorted((r.run_id, r.page_offset, r.body) for r in log) == [
+        (run, offset, f'[{{"camis": "{run}-{offset}"}}]') for run in (1, 2, large) for offset in (0, 2, 4)
+    ]
+    assert len({r.request_id for r in log}) == 9
