@@ -49,3 +49,14 @@ def assert_same(df, con, sql: str) -> None:
     got, want = rows_of(df), sql_rows(con, sql)
     missing, extra = want - got, got - want
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+
+
+def groups_scanned_lines(df) -> bool:
+    """Whether a task groups the lines it scans by their content before any shuffle deals them out."""
+    plan = df._jdf.queryExecution().executedPlan().toString().split("\n")
+    for at, step in enumerate(plan):
+        if "Aggregate(keys=" in step and "violation_description" in step.split("functions=")[0]:
+            source = next((s for s in plan[at + 1 :] if "Exchange" in s or "Scan " in s), "")
+            if "Scan " in source:
+                return True
+    return False

@@ -11,7 +11,7 @@ from healthstar import functions as fx
 from healthstar import jobs
 from healthstar.operators import cleaning
 from healthstar.schema import LANDED_SCHEMA
-from oracle import assert_same, duck
+from oracle import assert_same, duck, groups_scanned_lines
 
 PER_LINE = [
     (jobs.dedup_rows, cleaning.DEDUP_ROWS_SQL),
@@ -135,3 +135,7 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
     a = rows_of(cleaning.clean_lines(landed))
     b = rows_of(cleaning.clean_lines(landed.repartition(13, "line_no")))
     assert a == b
+
+
+def test_lines_are_dealt_out_before_they_are_grouped(spark, sf0001):
+    assert not groups_scanned_lines(jobs.dedup_rows(spark, sf0001))
