@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from healthstar import jobs
 from healthstar.schema import FACT_COLUMNS, LANDED_SCHEMA, NA_TOKENS, RAW_COLUMNS
 from healthstar.sources import landing, tables
+from oracle import groups_scanned_lines
 
 
 def key_time(key: str) -> dt.datetime:
@@ -177,3 +178,7 @@ def test_matches_sql(spark, request, folder, job, sql):
     from oracle import assert_same, duck
     tables_dir = request.getfixturevalue(folder)
     assert_same(job(spark, tables_dir), duck(tables_dir), sql)
+
+
+def test_inventory_deals_lines_out_before_it_counts_different_ones(spark, sf0001):
+    assert not groups_scanned_lines(jobs.landed_batch_inventory(spark, sf0001))
