@@ -266,3 +266,7 @@ def test_stream_reads_a_table_of_several_files(spark, sf001):
     streamed, pending = jobs.stream_landed_batches(spark, folder), jobs.load_pending_batches(spark, sf001)
     assert streamed.count() == pending.count() > tables.fact_inspection(spark, sf001).count()
     assert jobs.stream_landed_batches(spark, sf001).count() == pending.count()
+
+
+def test_ids_are_given_without_a_second_cleaning(spark, sf0001):
+    assert not [f for f in jobs.assign_inspection_ids(spark, sf0001).inputFiles() if "landed_rows" in f]
