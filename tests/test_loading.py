@@ -270,3 +270,10 @@ def test_stream_reads_a_table_of_several_files(spark, sf001):
 
 def test_ids_are_given_without_a_second_cleaning(spark, sf0001):
     assert not [f for f in jobs.assign_inspection_ids(spark, sf0001).inputFiles() if "landed_rows" in f]
+
+
+def test_lines_are_not_shuffled_to_get_ids(spark):
+    key = F.concat(F.lit("batch-"), F.col("id") % 3)
+    lines = spark.range(1, 3_000_001).select(key.alias("landing_key"), F.col("id").cast("int").alias("line_no"))
+    given = dimensional.assign_ids(lines, 0, "inspection_id", F.timestamp_seconds(F.lit(0)))
+    assert "SortMergeJoin" not in given._jdf.queryExecution().executedPlan().toString()
