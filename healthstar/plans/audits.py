@@ -59,8 +59,10 @@ def restaurant_history(landed: DataFrame, dim_restaurant: DataFrame) -> DataFram
     groups = written(landed.sparkSession, cleaning.cleaned_line_groups(landed), "cleaned-lines")
     ready = cleaning.metrics_of_groups(groups).where(F.col("ready")).select("landing_key")
     arrival = landed.groupBy("landing_key").agg(F.min("landed_at").alias("landed_at"))
+    # As a table the accepted batches have a known, small size, so the lines aren't shuffled to meet them.
+    accepted = written(landed.sparkSession, arrival.join(ready, "landing_key"), "accepted-batches")
     firsts = dimensional.first_row_per_restaurant(cleaning.kept_lines(groups))
-    return versions_of(dim_restaurant, firsts.join(arrival.join(ready, "landing_key"), "landing_key"))
+    return versions_of(dim_restaurant, firsts.join(accepted, "landing_key"))
 
 
 def grade_score_consistency(facts: DataFrame, highest_a: int = 13, highest_b: int = 27) -> DataFrame:

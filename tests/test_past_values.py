@@ -106,3 +106,7 @@ def test_percentiles_at_every_level(spark, request, folder):
     else:
         con = duck(tables_dir)
     assert_same(jobs.score_percentiles(spark, tables_dir), con, percentiles.SCORE_PERCENTILES_SQL)
+
+
+def test_accepted_batches_are_found_once(spark, sf0001):
+    assert not [f for f in jobs.restaurant_history(spark, sf0001).inputFiles() if "landed_rows" in f]
