@@ -139,3 +139,12 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
 
 def test_lines_are_dealt_out_before_they_are_grouped(spark, sf0001):
     assert not groups_scanned_lines(jobs.dedup_rows(spark, sf0001))
+
+
+def test_more_lines_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    lines = spark.range(1000).select(*(F.lit("a").alias(c) if c != "line_no" else F.col("id").alias(c) for c in LANDED_SCHEMA.fieldNames()))
+    lines = lines.withColumn("restaurant_id", F.col("line_no").cast("string"))
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 50)
+    groups = cleaning.line_groups(lines.unionByName(lines))
+    assert groups.rdd.getNumPartitions() == 40
+    assert [tuple(r) for r in groups.groupBy("copies").count().collect()] == [(2, 1000)]
