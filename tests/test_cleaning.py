@@ -148,3 +148,11 @@ def test_more_lines_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
     groups = cleaning.line_groups(lines.unionByName(lines))
     assert groups.rdd.getNumPartitions() == 40
     assert [tuple(r) for r in groups.groupBy("copies").count().collect()] == [(2, 1000)]
+
+
+def test_dates_are_read_without_splitting_texts_by_patterns(spark):
+    values = ["2024-1-31", "1/2/2024", "31/1/2024", "1-2/2024", "1/2-2024", "31-1-2024", "24-1-31", "2024/1/31", "30-2-2024"]
+    read = spark.createDataFrame([(v,) for v in values], "v string").select(fx.parse_mixed_dates("v").alias("day"))
+    assert "split(" not in read._jdf.queryExecution().optimizedPlan().toString()
+    last, second = dt.date(2024, 1, 31), dt.date(2024, 1, 2)
+    assert [r.day for r in read.collect()] == [last, second, last, None, None, last, None, None, None]
