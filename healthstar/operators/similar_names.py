@@ -50,7 +50,8 @@ def similar_names(names: DataFrame) -> DataFrame:
     long = long.withColumn("at", F.explode(F.sequence(first, last)))
     long = long.select(*PART[:-1], F.substring("name", F.col("at") + 1, F.col("length")).alias("part"), F.col("name").alias("b"))
 
-    met = short.join(long, PART).where((F.col("shorter") < F.col("longer")) | (F.col("a") < F.col("b")))
+    # A name has many parts, which its table's size doesn't tell: left to itself, Spark would hold all of them in every task.
+    met = short.hint("merge").join(long, PART).where((F.col("shorter") < F.col("longer")) | (F.col("a") < F.col("b")))
     near = F.levenshtein("a", "b") * 100 <= F.col("longer") * MOST_CHANGED
     return met.select("place", "a", "b", "longer").distinct().where(near).select("place", "a", "b")
 

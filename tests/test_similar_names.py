@@ -7,7 +7,7 @@ import random
 from collections import Counter
 
 from healthstar import jobs
-from healthstar.operators.similar_names import resolve_restaurant_ids
+from healthstar.operators.similar_names import resolve_restaurant_ids, similar_names
 from healthstar.schema import DIM_RESTAURANT_SCHEMA, FACT_SCHEMA
 
 
@@ -62,3 +62,10 @@ def test_stored_restaurants(spark, sf001):
     tables = [spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("dim_restaurant", "fact_inspection")]
     found = {r.restaurant_id: (r.same_as, r.ids) for r in jobs.resolve_restaurant_ids(spark, sf001).collect()}
     assert found == _all_pairs(*(t.collect() for t in tables))
+
+
+def test_no_task_holds_the_parts_of_all_names(spark):
+    names = spark.createDataFrame([(1, "goldenlotuscafe"), (1, "goldenlotuscafé"), (2, "goldenlotuscafe")], "place long, name string")
+    pairs = similar_names(names)
+    assert [tuple(r) for r in pairs.collect()] == [(1, "goldenlotuscafe", "goldenlotuscafé")]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
