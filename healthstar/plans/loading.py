@@ -95,10 +95,7 @@ def load_batches(store: StarStore, landed: DataFrame, strict: bool = False, set_
     if counts.accepted:
         accepted = metrics.where(F.col("ready")).select("landing_key", "landed_at")
         ok = clean.join(accepted, "landing_key")
-        firsts = dimensional.first_row_per_restaurant(ok).join(accepted, "landing_key")
-        incoming = firsts.groupBy("restaurant_id").agg(
-            F.max(F.struct("landed_at", "landing_key", "name", "category")).alias("_last")
-        ).select("restaurant_id", "_last.name", "_last.category")
+        incoming = dimensional.first_row_per_restaurant(ok, latest_by=["landed_at", "landing_key"])
         new_r = dimensional.upsert_dimension(store.dim_restaurant(state), incoming, ["restaurant_id"], ["name", "category"])
         new_l = dimensional.add_new_members(store.dim_location(state), ok, "location_id", ["borough", "zipcode"])
         # Dimensions first; facts then look their location up in the written snapshot, so the

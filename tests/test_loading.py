@@ -65,6 +65,15 @@ def _expected_dims(spark, tables_dir, keys, start_empty=False):
     return dim_r, pairs
 
 
+def test_a_restaurant_carries_the_first_line_of_its_latest_batch(spark):
+    lines = [("b", 2, 1, "r", "Old"), ("a", 1, 2, "r", "Second"), ("a", 1, 1, "r", "First"), ("c", 2, 7, "r", "Later"), ("c", 2, 3, "r", "New"), ("a", 1, 5, None, "None")]
+    clean = spark.createDataFrame(lines, "landing_key string, landed_at int, line_no int, restaurant_id string, name string").withColumn("category", F.lit("Thai"))
+    found = dimensional.first_row_per_restaurant(clean, latest_by=["landed_at", "landing_key"])
+    assert {tuple(r) for r in found.collect()} == {("r", 3, "New", "Thai"), (None, 5, "None", "Thai")}
+    grouped = [line for line in found._jdf.queryExecution().executedPlan().toString().split("\n") if "Aggregate(" in line]
+    assert grouped and all("landing_key" not in line.split("functions=")[0] for line in grouped)
+
+
 def test_load_one_batch(spark, sf001):
     ready = _readiness(spark, sf001)
     key = sorted(k for k, ok in ready.items() if ok)[0]
