@@ -68,7 +68,8 @@ def load_batches(store: StarStore, landed: DataFrame, strict: bool = False, set_
     groups = spark.read.parquet(f"{work}/groups")
     arrival = landed.groupBy("landing_key").agg(F.min("landed_at").alias("landed_at"))
     clean = cleaning.kept_lines(groups)
-    metrics = cleaning.metrics_of_groups(groups).join(arrival, "landing_key")
+    # A load doesn't need the number of different restaurants, which would shuffle the ids of each batch.
+    metrics = cleaning.metrics_of_groups(groups).drop("restaurants").join(arrival, "landing_key")
     if set_faulty_aside:
         aside = clean.where(cleaning.faulty()).groupBy("landing_key").agg(F.count(F.lit(1)).alias("_aside"))
         sound = F.col("rows_kept") - F.coalesce("_aside", F.lit(0))
