@@ -150,6 +150,19 @@ def test_more_lines_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
     assert [tuple(r) for r in groups.groupBy("copies").count().collect()] == [(2, 1000)]
 
 
+@pytest.mark.parametrize("usual, per_task, most, tasks", [(8, 4, 1000, 200), (300, 500, 1000, 200), (8, 5, 4, 250)])
+def test_lines_stream_to_their_tasks_unless_these_grow_too_large(spark, monkeypatch, usual, per_task, most, tasks):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", per_task)
+    monkeypatch.setattr(cleaning, "MOST_LINES_PER_TASK", most)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+    try:
+        lines = spark.range(1000).select(*(F.col("id").cast("string").alias(c) for c in LANDED_SCHEMA.fieldNames()))
+        assert cleaning.line_groups(lines).rdd.getNumPartitions() == tasks
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_dates_are_read_without_splitting_texts_by_patterns(spark):
     values = ["2024-1-31", "1/2/2024", "31/1/2024", "1-2/2024", "1/2-2024", "31-1-2024", "24-1-31", "2024/1/31", "30-2-2024"]
     read = spark.createDataFrame([(v,) for v in values], "v string").select(fx.parse_mixed_dates("v").alias("day"))
