@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from healthstar.operators.cleaning import CLEAN_DATASET_SQL
+from healthstar.operators.cleaning import CLEAN_DATASET_SQL, dealt_out
 from healthstar.schema import RAW_COLUMNS
 from healthstar.session import written
 
 
-def overlapping_batches(clean: DataFrame, min_share: float = 0.1) -> DataFrame:
+def overlapping_batches(clean: DataFrame, min_share: float = 0.1, lines: int = 0) -> DataFrame:
     """Pairs of batches with at least ``min_share`` of the smaller one's different lines in common.
 
     ``clean`` holds clean lines with their ``landing_key``. Columns: first_key, second_key, common_lines, share.
     Lines that the same batches hold are counted together first, so pairs are made once for each
     such set of batches and not for every line. A set of two batches that share a million lines is one row.
+    ``lines`` tells about how many lines there are, so that many of them are compared in more tasks and not in larger ones.
     """
-    holders = clean.groupBy(*RAW_COLUMNS).agg(F.sort_array(F.collect_set("landing_key")).alias("keys"))
+    holders = dealt_out(clean, lines, RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.sort_array(F.collect_set("landing_key")).alias("keys"))
     sets = written(clean.sparkSession, holders.groupBy("keys").agg(F.count(F.lit(1)).alias("lines")), "batch-sets")
     sizes = sets.select(F.explode("keys").alias("key"), "lines").groupBy("key").agg(F.sum("lines").alias("size"))
     firsts = sets.where(F.size("keys") > 1).select("lines", "keys", F.posexplode("keys").alias("at", "first_key"))

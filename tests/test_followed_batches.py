@@ -7,8 +7,11 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from healthstar import jobs
+from healthstar.operators import cleaning
 from healthstar.operators.overlap import OVERLAPPING_BATCHES_SQL, overlapping_batches
 from healthstar.plans.star_store import StarStore
 from healthstar.schema import CLEAN_SCHEMA, DIM_LOCATION_SCHEMA, DIM_RESTAURANT_SCHEMA, FACT_SCHEMA, LANDED_SCHEMA
@@ -114,6 +117,15 @@ def test_overlap_counts_different_lines_once(spark):
     assert {tuple(r) for r in found} == {("a", "b", 1, 0.1), ("a", "c", 2, 1.0)}
 
 
+def test_many_lines_are_compared_in_more_tasks(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 5)
+    monkeypatch.setattr(DataFrame, "repartition", lambda df, *to, deal=DataFrame.repartition: asked.append(to[0]) or deal(df, *to))
+    lines = spark.range(100).select(F.lit("a").alias("landing_key"), *(F.col("id").alias(f) for f in CLEAN_SCHEMA.fieldNames() if f not in ("landing_key", "line_no")))
+    assert overlapping_batches(lines.unionByName(lines.withColumn("landing_key", F.lit("b"))), lines=200).collect() == [("a", "b", 100, 1.0)]
+    assert asked == [40]
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_stored_batches_match_sql(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
