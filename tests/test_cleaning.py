@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from healthstar import functions as fx
 from healthstar import jobs
@@ -163,6 +164,20 @@ def test_lines_stream_to_their_tasks_unless_these_grow_too_large(spark, monkeypa
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+@pytest.mark.parametrize("job", [jobs.batch_load_readiness])
+def test_lines_stream_to_their_tasks_where_more_are_usual(spark, sf0001, monkeypatch, job):
+    asked = []
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 500)
+    monkeypatch.setattr(DataFrame, "repartition", lambda df, *to, deal=DataFrame.repartition: asked.append(to[0]) or deal(df, *to))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 201)
+    try:
+        job(spark, sf0001)
+        assert asked[0] == 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_dates_are_read_without_splitting_texts_by_patterns(spark):
     values = ["2024-1-31", "1/2/2024", "31/1/2024", "1-2/2024", "1/2-2024", "31-1-2024", "24-1-31", "2024/1/31", "30-2-2024"]
     read = spark.createDataFrame([(v,) for v in values], "v string").select(fx.parse_mixed_dates("v").alias("day"))
