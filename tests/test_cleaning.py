@@ -164,7 +164,7 @@ def test_lines_stream_to_their_tasks_unless_these_grow_too_large(spark, monkeypa
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-@pytest.mark.parametrize("job", [jobs.batch_load_readiness])
+@pytest.mark.parametrize("job", [jobs.batch_load_readiness, jobs.load_star_schema])
 def test_lines_stream_to_their_tasks_where_more_are_usual(spark, sf0001, monkeypatch, job):
     asked = []
     monkeypatch.setattr(cleaning, "LINES_PER_TASK", 500)
